@@ -98,12 +98,13 @@ def consistency_problems(summary: DataFrame) -> DataFrame:
         ("null_measure", _any([F.col(m).isNull() for m in MEASURES])),
         ("negative_count", _any([F.coalesce(F.col(m) < 0, F.lit(False)) for m in COUNT_MEASURES])),
         ("positive_above_total", F.coalesce(F.col("tweets_positive") > F.col("tweets"), F.lit(False))),
-        ("repeated_key", F.count(F.lit(1)).over(w) > 1),
+        ("repeated_key", F.col("_key_rows") > 1),
     ]
     problems = F.filter(
         F.array(*[F.when(cond, F.lit(label)) for label, cond in checks]), lambda x: x.isNotNull()
     )
-    return summary.select("report_date", F.explode(problems).alias("problem"))
+    counted = summary.withColumn("_key_rows", F.count(F.lit(1)).over(w))
+    return counted.select("report_date", F.explode(problems).alias("problem"))
 
 
 def reconcile(stored: DataFrame, computed: DataFrame) -> DataFrame:

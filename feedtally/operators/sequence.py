@@ -46,7 +46,7 @@ def missing_runs(present: DataFrame, keys: Sequence[str], pos: str, step: int =
     ``step``.
     """
     keys = list(keys)
-    distinct = present.groupBy(*keys, pos).agg()
+    distinct = present.select(*keys, pos).distinct()
     nxt = with_next(distinct, keys, pos, block=block)
     return nxt.where(F.col(f"next_{pos}") > F.col(pos) + step).select(
         *keys, (F.col(pos) + step).alias("gap_start"), (F.col(f"next_{pos}") - step).alias("gap_end")
