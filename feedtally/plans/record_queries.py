@@ -115,3 +115,14 @@ def reject_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("received"), F.count_if(F.col(records.REASON).isNotNull()).alias("rejected")
     )
     return g.select("topic", hour_label(F.col("_hour")).alias("arrival_hour"), "received", "rejected")
+
+
+# Reference SQL (DuckDB, over the tables as views named after them): every
+# record of the five topics with its identity and raw value.
+FEED_RECORD_VALUES_SQL = """
+SELECT topic, kafka_partition, kafka_offset, msg_value FROM garment_sales_feed
+UNION ALL SELECT topic, kafka_partition, kafka_offset, msg_value FROM book_sales_feed
+UNION ALL SELECT topic, kafka_partition, kafka_offset, msg_value FROM webclick_feed
+UNION ALL SELECT topic, kafka_partition, kafka_offset, msg_value FROM tweet_feed
+UNION ALL SELECT topic, kafka_partition, kafka_offset, msg_value FROM store_feed
+"""

@@ -119,3 +119,9 @@ def transform_and_save(spark: SparkSession, root: str) -> DataFrame:
     query = runner.transform_and_save(stream, record_values, save, run.checkpoint("saved"), available_now=True)
     await_all([query])
     return spark.read.option("basePath", folder).parquet(folder)
+
+
+# Reference SQL (DuckDB): the lossless archive holds the store topic's rows unchanged.
+STORE_FEED_PARQUET_ARCHIVE_SQL = """
+SELECT topic, kafka_partition, kafka_offset, kafka_ts, msg_value FROM store_feed
+"""

@@ -91,3 +91,30 @@ def partial_totals_merge(spark: SparkSession, root: str) -> DataFrame:
         F.sum("sales").cast(TOTAL_TYPE).alias("sales"), F.count(F.lit(1)).alias("partials")
     )
     return merged
+
+
+# Reference SQL (DuckDB, over the tables as views named after them).
+
+# A report_date that names a real UTC hour exactly.
+_WELL_FORMED_HOUR = (
+    "(regexp_full_match(report_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:00:00') "
+    "AND strftime(try_strptime(report_date, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S') = report_date)"
+)
+
+SUMMARY_MISSING_HOURS_SQL = f"""
+WITH h AS (SELECT DISTINCT CAST(strptime(report_date, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS t
+           FROM exec_summary WHERE {_WELL_FORMED_HOUR}),
+r AS (SELECT MIN(t) AS lo, MAX(t) AS hi FROM h),
+g AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS t FROM r)
+SELECT strftime(t, '%Y-%m-%d %H:00:00') AS report_date FROM g WHERE t NOT IN (SELECT t FROM h)
+"""
+
+SUMMARY_CONSISTENCY_CHECK_SQL = f"""
+WITH s AS (SELECT *, COUNT(*) OVER (PARTITION BY report_date) AS key_rows FROM exec_summary)
+SELECT report_date, 'bad_key' AS problem FROM s WHERE report_date IS NULL OR NOT coalesce({_WELL_FORMED_HOUR}, false)
+UNION ALL SELECT report_date, 'null_measure' FROM s
+  WHERE sales IS NULL OR web_hits IS NULL OR tweets IS NULL OR tweets_positive IS NULL
+UNION ALL SELECT report_date, 'negative_count' FROM s WHERE web_hits < 0 OR tweets < 0 OR tweets_positive < 0
+UNION ALL SELECT report_date, 'positive_above_total' FROM s WHERE tweets_positive > tweets
+UNION ALL SELECT report_date, 'repeated_key' FROM s WHERE key_rows > 1
+"""
