@@ -73,11 +73,10 @@ def read_all_feeds(spark: SparkSession, root: str, feeds=ALL_FEEDS) -> DataFrame
     return out
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).isDirectory()
+def _is_single_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names one Parquet file rather than a folder of them."""
+    files = spark.read.schema(FEED_SCHEMA).parquet(path).inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
 
 
 def read_feed_stream(
@@ -92,7 +91,7 @@ def read_feed_stream(
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_directory(spark, path):
+    if not _is_single_file(spark, path):
         return reader.parquet(path)
     parent, name = path.rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(parent)

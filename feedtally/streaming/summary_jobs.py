@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,17 +108,14 @@ class DeltaFolderSink:
         delta.coalesce(1).write.mode("overwrite").parquet(self.path(batch_id))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def read_deltas(spark: SparkSession, folder: str) -> DataFrame:
-    """Every saved delta row with its ``job`` and ``batch_id``."""
-    if not _exists(spark, folder):
+    """Every saved delta row with its ``job`` and ``batch_id``; none before the first batch."""
+    try:
+        return spark.read.schema(DELTA_SCHEMA).option("basePath", folder).parquet(folder)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], DELTA_SCHEMA)
-    return spark.read.schema(DELTA_SCHEMA).option("basePath", folder).parquet(folder)
 
 
 def read_delta_summary(
