@@ -59,9 +59,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over every core when its scan yields fewer tasks than cores.
+
+    Parsing costs far more per row than reading, so a capture stored as a
+    few large row groups would leave most cores idle.  Rows are hashed on
+    their topic position, so a retried task gets the same rows.  A large
+    capture already splits into more tasks than cores and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *POSITION)
+
+
 def read_feed(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
     """Batch read of a feed capture, with the capture columns only."""
-    return read_table(spark, root, feed.table).select(*FEED_SCHEMA.fieldNames())
+    return spread(read_table(spark, root, feed.table).select(*FEED_SCHEMA.fieldNames()))
 
 
 def read_all_feeds(spark: SparkSession, root: str, feeds=ALL_FEEDS) -> DataFrame:
