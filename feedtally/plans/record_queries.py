@@ -85,21 +85,18 @@ def malformed_record_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def reject_counts_by_feed(spark: SparkSession, root: str) -> DataFrame:
     """Per summary topic: rows, valid rows and rejected rows."""
+    parsed_feeds = parsed.all_parsed(spark, root)
     parts = [
-        p.groupBy(F.lit(name).alias("_job")).agg(
-            F.first("topic", ignorenulls=True).alias("_topic"),
+        parsed_feeds[f.job].agg(
             F.count(F.lit(1)).alias("total_rows"),
             F.count_if(F.col(records.REASON).isNull()).alias("valid_rows"),
-        )
-        for name, p in parsed.all_parsed(spark, root).items()
+        ).select(F.lit(f.topic).alias("topic"), "total_rows", "valid_rows")
+        for f in feeds.SUMMARY_FEEDS
     ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select(
-        F.col("_topic").alias("topic"), "total_rows", "valid_rows",
-        (F.col("total_rows") - F.col("valid_rows")).alias("rejected_rows"),
-    )
+    return out.select("topic", "total_rows", "valid_rows", (F.col("total_rows") - F.col("valid_rows")).alias("rejected_rows"))
 
 
 def reject_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
