@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 from collections import defaultdict
 from decimal import Decimal
 
@@ -57,7 +58,7 @@ def test_commit_replays(spark, any_dir):
         first = min(rows, key=lambda r: (r.committed_at, r.commit_id))
         for r in rows:
             if r is not first:
-                delay = int((r.committed_at - first.committed_at).total_seconds() * 1000)
+                delay = _ms(r.committed_at) - _ms(first.committed_at)
                 expected.append((r.commit_id, r.committed_at, r.query_name, r.batch_id, r.kafka_partition, first.commit_id, delay))
     assert_same(log_queries.commit_replays(spark, any_dir).collect(), expected)
 
@@ -131,3 +132,70 @@ def test_commit_tiling_check(spark, any_dir):
         starts = ordered[0][1] == firsts.get(k)
         expected.append((*k, len(ids), sum(1 for n in ids.values() if n > 1), gaps, overlaps, starts, max(e for _, _, e in ranges)))
     assert_same(log_queries.commit_tiling_check(spark, any_dir).collect(), expected)
+
+
+def _all_job_rows(spark, root):
+    for f in feeds.ALL_FEEDS:
+        for r in read_feed(spark, root, f).select("kafka_partition", "kafka_offset", "kafka_ts", "msg_value").collect():
+            yield f.job, r
+
+
+def _batches(spark, root):
+    """{(job, batch, partition): (first commit time, commit rows, [(start, end)])}."""
+    out = {}
+    for r in _commits(spark, root):
+        k = (r.query_name, r.batch_id, r.kafka_partition)
+        first, n, ranges = out.get(k, (r.committed_at, 0, set()))
+        ranges.add((r.start_offset, r.end_offset))
+        out[k] = (min(first, r.committed_at), n + 1, ranges)
+    return out
+
+
+def test_late_hour_updates(spark, any_dir):
+    commit = {}
+    for (job, batch, _), (first, _, _) in _batches(spark, any_dir).items():
+        commit[(job, batch)] = min(commit.get((job, batch), first), first)
+    hours = defaultdict(set)
+    for job, batch, ms, _ in brute.batch_contributions(spark, any_dir):
+        hours[(job, batch)].add(ms - ms % 3_600_000)
+    expected = []
+    for k, hs in hours.items():
+        at = _ms(commit[k])
+        expected.append((*k, len(hs), sum(1 for h in hs if at - (h + 3_600_000) > 86_400_000)))
+    assert_same(log_queries.late_hour_updates(spark, any_dir).collect(), expected)
+
+
+def test_batch_commit_latency(spark, any_dir):
+    batches = _batches(spark, any_dir)
+    stats = defaultdict(lambda: [0, None])
+    for job, r in _all_job_rows(spark, any_dir):
+        for (j, b, p), (_, _, ranges) in batches.items():
+            if j == job and p == r.kafka_partition and any(lo <= r.kafka_offset < hi for lo, hi in ranges):
+                s = stats[(j, b, p)]
+                s[0] += 1
+                s[1] = r.kafka_ts if s[1] is None else max(s[1], r.kafka_ts)
+    expected = []
+    for k, (first, n, _) in batches.items():
+        rows, newest = stats[k]
+        latency = None if newest is None else _ms(first) - _ms(newest)
+        expected.append((*k, first, rows, newest, latency, n))
+    assert_same(log_queries.batch_commit_latency(spark, any_dir).collect(), expected)
+
+
+def test_batch_preview(spark, any_dir):
+    batches = _batches(spark, any_dir)
+    by_batch = defaultdict(dict)
+    for job, r in _all_job_rows(spark, any_dir):
+        for (j, b, p), (_, _, ranges) in batches.items():
+            if j == job and p == r.kafka_partition and any(lo <= r.kafka_offset < hi for lo, hi in ranges):
+                by_batch[(j, b)][(r.kafka_partition, r.kafka_offset)] = r.msg_value
+    expected = []
+    for (j, b), recs in by_batch.items():
+        for i, pos in enumerate(sorted(recs)[:10]):
+            expected.append((j, b, i + 1, *pos, recs[pos]))
+    assert_same(log_queries.batch_preview(spark, any_dir).collect(), expected)
+
+
+def _ms(t):
+    """Whole epoch milliseconds of a naive UTC datetime."""
+    return (t - datetime.datetime(1970, 1, 1)) // datetime.timedelta(milliseconds=1)
