@@ -11,7 +11,7 @@ import brute
 import record_model as model
 from compare import assert_same
 
-from feedtally.plans import record_queries, summary_queries, topic_queries
+from feedtally.plans import record_queries, summary_queries, table_queries, topic_queries
 from feedtally.sources import feeds
 
 RATE = Decimal("1.5")
@@ -171,3 +171,53 @@ def test_event_lag_quantiles_within_rank_error(spark, any_dir):
             # Ranks are whole numbers, so the allowance is never below one rank.
             tol = max(0.001 * n, 1.0)
             assert ranks[0] - tol <= q * n + 1e-9 and q * n - 1e-9 <= ranks[-1] + tol, (topic, q, v)
+
+
+def _sales_by_partition_hour(spark, root):
+    out = defaultdict(Decimal)
+    for f, field, rate in ((feeds.US_SALES, "ORDER_VALUE", Decimal(1)), (feeds.EU_SALES, "ORDER_AMOUNT", RATE)):
+        for r in brute.feed_rows(spark, root, f):
+            s = model.sale(r.msg_value, field)
+            if s is not None:
+                out[(f.topic, r.kafka_partition, model.hour_label(s[0]))] += s[1] * rate
+    return out
+
+
+def test_sales_hour_map(spark, any_dir):
+    maps = defaultdict(lambda: defaultdict(Decimal))
+    for (topic, _, hour), v in _sales_by_partition_hour(spark, any_dir).items():
+        maps[topic][hour] += v
+    rows = table_queries.sales_hour_map(spark, any_dir).collect()
+    assert {r.topic: dict(r.hour_totals) for r in rows} == {t: dict(m) for t, m in maps.items()}
+
+
+def test_partial_totals_merge(spark, any_dir):
+    acc = defaultdict(lambda: [Decimal(0), 0])
+    for (_, _, hour), v in _sales_by_partition_hour(spark, any_dir).items():
+        acc[hour][0] += v
+        acc[hour][1] += 1
+    assert_same(table_queries.partial_totals_merge(spark, any_dir).collect(), [(h, *v) for h, v in acc.items()])
+
+
+def test_positive_share_and_tags(spark, any_dir):
+    acc = defaultdict(lambda: [0, 0])
+    tags = []
+    for r in brute.feed_rows(spark, any_dir, feeds.TWEETS):
+        t = model.tweet(r.msg_value)
+        if t is not None:
+            hour, c, g = model.hour_label(t[0]), "cool" in t[1], "great" in t[1]
+            acc[hour][0] += 1
+            acc[hour][1] += int(c or g)
+            tags.append((r.kafka_partition, r.kafka_offset, hour, c, g, c or g))
+    shares = [(h, n, p, p / n) for h, (n, p) in acc.items()]
+    assert_same(summary_queries.hourly_positive_share(spark, any_dir).collect(), shares)
+    assert_same(record_queries.tweet_sentiment_tags(spark, any_dir).collect(), tags)
+
+
+def test_landing_page_clicks(spark, any_dir):
+    expected = []
+    for r in brute.feed_rows(spark, any_dir, feeds.WEB_CLICKS):
+        c = model.click(r.msg_value)
+        if c is not None and c[1] == "firstPage":
+            expected.append((r.kafka_partition, r.kafka_offset, c[0], model.hour_label(c[0])))
+    assert_same(record_queries.landing_page_clicks(spark, any_dir).collect(), expected)
