@@ -120,6 +120,39 @@ def hourly_sales_by_region(us: DataFrame, eu: DataFrame) -> DataFrame:
     return g.select("report_date", "region", "sales_usd", "orders")
 
 
+def hourly_store_sales(us: DataFrame, eu: DataFrame) -> DataFrame:
+    """Hourly USD sales and order counts per region and store code.
+
+    Store codes are skewed; partial sums per task come before the shuffle, so
+    a busy store costs one row per task, not one per order.  Orders without a
+    string STORE_CODE are kept under a NULL store code.
+    """
+    cols = ["event_ms", "store_code", "amount_usd"]
+    rows = keep_valid(us, cols).withColumn("region", F.lit("US")).unionByName(
+        keep_valid(eu, cols).withColumn("region", F.lit("EU"))
+    )
+    g = by_hour(rows, [total(F.col("amount_usd")).alias("sales_usd"), _count("orders")], keys=["region", "store_code"])
+    return g.select("report_date", "region", "store_code", "sales_usd", "orders")
+
+
+def visitor_click_share(clicks: DataFrame, category: str = LANDING_CATEGORY) -> DataFrame:
+    """Per visitor (message key): valid clicks, landing-page hits and share of all valid clicks.
+
+    A few automated visitors can hold a large share of all clicks; this
+    finds them.  Per-visitor counts are partial sums before the shuffle, so
+    a visitor holding a tenth of all rows is no hot spot.  The grand total is
+    one row, broadcast to every task.  Clicks without a key form the NULL
+    visitor.
+    """
+    v = keep_valid(clicks, ["msg_key", "category"])
+    per = v.groupBy(F.col("msg_key").alias("visitor")).agg(
+        _count("clicks"), F.count_if(F.col("category") == category).alias("landing_hits")
+    )
+    grand = v.agg(_count("_all")).withColumn("_one", F.lit(1))
+    j = per.withColumn("_one", F.lit(1)).join(F.broadcast(grand), "_one")
+    return j.select("visitor", "clicks", "landing_hits", (F.col("clicks") / F.col("_all")).alias("click_share"))
+
+
 def _zero(m: str) -> Column:
     return F.lit(0).cast(TOTAL_TYPE if m == "sales" else "bigint")
 

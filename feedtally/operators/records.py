@@ -26,7 +26,7 @@ from feedtally.functions.text import POSITIVE_WORDS, contains_any, contains_word
 from feedtally.functions.time import hour_label, in_event_range
 
 REASON = "reject_reason"
-BASE = ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "msg_value"]
+BASE = ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "msg_value"]
 
 # The fixed EUR to USD rate of the EU sales feed.
 EUR_TO_USD = "1.5"
@@ -70,21 +70,24 @@ def parse_sales(df: DataFrame, amount_field: str = "ORDER_VALUE", lenient: bool
     boolean or other text, read as 0, or 1 for ``true``).  The date is
     truncated toward zero to whole milliseconds and must be a valid event
     time; the amount is rounded half away from zero to four places and must
-    fit DECIMAL(18,4).
+    fit DECIMAL(18,4).  ``store_code`` is the STORE_CODE member when it is a
+    JSON string, else NULL; it does not decide validity.
     """
     d = _document(df)
     d = d.select(
         *BASE, "_doc", "_payload",
         member(F.col("_doc"), "$.payload.SALES_DATE").alias("_date"),
         member(F.col("_doc"), f"$.payload.{amount_field}").alias("_amount"),
+        member(F.col("_doc"), "$.payload.STORE_CODE").alias("_store"),
     )
     d = d.select(
         *BASE, "_doc", "_payload", "_date", "_amount",
+        F.when(json_type(F.col("_store")) == "STRING", as_text(F.col("_store"))).alias("store_code"),
         numeric_text(F.col("_date"), lenient).alias("_date_text"),
         numeric_text(F.col("_amount"), lenient).alias("_amount_text"),
     )
     d = d.select(
-        *BASE, "_doc", "_payload", "_date", "_amount", "_date_text", "_amount_text",
+        *BASE, "_doc", "_payload", "_date", "_amount", "store_code", "_date_text", "_amount_text",
         truncate_to_long(F.col("_date_text")).alias("event_ms"),
         to_amount(F.col("_amount_text")).alias("amount"),
     )
@@ -101,19 +104,19 @@ def parse_sales(df: DataFrame, amount_field: str = "ORDER_VALUE", lenient: bool
         .when(F.col("_amount_text").isNull(), F.lit(f"bad_{amount_field}"))
         .when(F.col("amount").isNull(), F.lit(f"{amount_field}_out_of_range"))
     )
-    return d.select(*BASE, "event_ms", "amount", reason.alias(REASON))
+    return d.select(*BASE, "event_ms", "amount", "store_code", reason.alias(REASON))
 
 
 def parse_us_sales(df: DataFrame, lenient: bool = False) -> DataFrame:
     """US sales feed: amounts in USD from ORDER_VALUE."""
     p = parse_sales(df, "ORDER_VALUE", lenient)
-    return p.select(*BASE, "event_ms", "amount", p["amount"].cast("decimal(28,10)").alias("amount_usd"), REASON)
+    return p.select(*BASE, "event_ms", "amount", p["amount"].cast("decimal(28,10)").alias("amount_usd"), "store_code", REASON)
 
 
 def parse_eu_sales(df: DataFrame, rate: str = EUR_TO_USD, lenient: bool = False) -> DataFrame:
     """EU sales feed: amounts in EUR from ORDER_AMOUNT, converted to USD at ``rate``."""
     p = parse_sales(df, "ORDER_AMOUNT", lenient)
-    return p.select(*BASE, "event_ms", "amount", times_rate(p["amount"], rate).alias("amount_usd"), REASON)
+    return p.select(*BASE, "event_ms", "amount", times_rate(p["amount"], rate).alias("amount_usd"), "store_code", REASON)
 
 
 def parse_clicks(df: DataFrame, lenient: bool = False) -> DataFrame:

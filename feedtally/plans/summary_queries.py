@@ -103,3 +103,13 @@ def daily_exec_summary(spark: SparkSession, root: str) -> DataFrame:
 def top_hours_by_sales(spark: SparkSession, root: str) -> DataFrame:
     """The ten hours with the highest combined sales."""
     return hourly.top_hours(exec_summary_batch(spark, root), 10, "sales")
+
+
+def hourly_store_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly USD sales and orders per region and store code."""
+    return hourly.hourly_store_sales(parsed.us_sales(spark, root), parsed.eu_sales(spark, root))
+
+
+def visitor_click_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per visitor: valid clicks, landing-page hits and share of all valid clicks."""
+    return hourly.visitor_click_share(parsed.clicks(spark, root))

@@ -221,3 +221,30 @@ def test_landing_page_clicks(spark, any_dir):
         if c is not None and c[1] == "firstPage":
             expected.append((r.kafka_partition, r.kafka_offset, c[0], model.hour_label(c[0])))
     assert_same(record_queries.landing_page_clicks(spark, any_dir).collect(), expected)
+
+
+def test_hourly_store_sales(spark, any_dir):
+    acc = defaultdict(lambda: [Decimal(0), 0])
+    for f, field, region, rate in ((feeds.US_SALES, "ORDER_VALUE", "US", Decimal(1)), (feeds.EU_SALES, "ORDER_AMOUNT", "EU", RATE)):
+        for r in brute.feed_rows(spark, any_dir, f):
+            s = model.sale(r.msg_value, field)
+            if s is not None:
+                store = model.load_object(r.msg_value)["payload"].get("STORE_CODE")
+                a = acc[(model.hour_label(s[0]), region, store if isinstance(store, str) else None)]
+                a[0] += s[1] * rate
+                a[1] += 1
+    assert_same(summary_queries.hourly_store_sales(spark, any_dir).collect(), [(*k, *v) for k, v in acc.items()])
+
+
+def test_visitor_click_share(spark, any_dir):
+    from feedtally.sources.feeds import read_feed
+
+    acc = defaultdict(lambda: [0, 0])
+    for r in read_feed(spark, any_dir, feeds.WEB_CLICKS).select("msg_key", "msg_value").collect():
+        c = model.click(r.msg_value)
+        if c is not None:
+            acc[r.msg_key][0] += 1
+            acc[r.msg_key][1] += int(c[1] == "firstPage")
+    n = sum(v[0] for v in acc.values())
+    expected = [(k, c, h, c / n) for k, (c, h) in acc.items()]
+    assert_same(summary_queries.visitor_click_share(spark, any_dir).collect(), expected)
