@@ -166,3 +166,83 @@ def store_archive_restart_resume(spark: SparkSession, root: str) -> DataFrame:
         read_commits(spark, root).where(F.col("query_name") == feeds.STORES.job), C.first_captured_offsets(rows)
     )
     return C.backlog(rows, resume).select("topic", "kafka_partition", "kafka_offset", "kafka_ts", "msg_value")
+
+
+# Reference SQL (DuckDB, over the tables as views named after them) stating
+# what the progress-log queries that need no record parsing return.
+
+# Every captured row tagged with the job that reads its feed.
+JOB_ROWS_SQL = """
+SELECT 'us_sales' AS query_name, kafka_partition, kafka_offset, kafka_ts, msg_value FROM garment_sales_feed
+UNION ALL SELECT 'eu_sales', kafka_partition, kafka_offset, kafka_ts, msg_value FROM book_sales_feed
+UNION ALL SELECT 'web_clicks', kafka_partition, kafka_offset, kafka_ts, msg_value FROM webclick_feed
+UNION ALL SELECT 'tweets', kafka_partition, kafka_offset, kafka_ts, msg_value FROM tweet_feed
+UNION ALL SELECT 'store_archive', kafka_partition, kafka_offset, kafka_ts, msg_value FROM store_feed
+"""
+
+COMMIT_REPLAYS_SQL = """
+WITH c AS (
+  SELECT *,
+         ROW_NUMBER() OVER w AS rn,
+         FIRST_VALUE(commit_id) OVER w AS first_commit_id,
+         FIRST_VALUE(committed_at) OVER w AS first_at
+  FROM batch_commits
+  WINDOW w AS (PARTITION BY query_name, batch_id, kafka_partition, start_offset, end_offset
+               ORDER BY committed_at, commit_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
+SELECT commit_id, committed_at, query_name, batch_id, kafka_partition, first_commit_id,
+       epoch_ms(committed_at) - epoch_ms(first_at) AS delay_ms
+FROM c WHERE rn > 1
+"""
+
+BATCH_COMMIT_LATENCY_SQL = f"""
+WITH f AS ({JOB_ROWS_SQL}),
+b AS (SELECT query_name, batch_id, kafka_partition, MIN(committed_at) AS committed_at, COUNT(*) AS commit_count
+      FROM batch_commits GROUP BY 1, 2, 3),
+r AS (SELECT DISTINCT query_name, batch_id, kafka_partition, start_offset, end_offset FROM batch_commits),
+m AS (SELECT r.query_name, r.batch_id, r.kafka_partition, COUNT(*) AS record_rows, MAX(f.kafka_ts) AS newest
+      FROM r JOIN f ON f.query_name = r.query_name AND f.kafka_partition = r.kafka_partition
+                   AND f.kafka_offset >= r.start_offset AND f.kafka_offset < r.end_offset
+      GROUP BY 1, 2, 3)
+SELECT b.query_name, b.batch_id, b.kafka_partition, b.committed_at, COALESCE(m.record_rows, 0) AS record_rows,
+       m.newest AS newest_arrival, epoch_ms(b.committed_at) - epoch_ms(m.newest) AS latency_ms, b.commit_count
+FROM b LEFT JOIN m USING (query_name, batch_id, kafka_partition)
+"""
+
+BATCH_PREVIEW_SQL = f"""
+WITH f AS ({JOB_ROWS_SQL}),
+r AS (SELECT DISTINCT query_name, batch_id, kafka_partition, start_offset, end_offset FROM batch_commits),
+j AS (SELECT DISTINCT r.query_name, r.batch_id, f.kafka_partition, f.kafka_offset, f.msg_value
+      FROM r JOIN f ON f.query_name = r.query_name AND f.kafka_partition = r.kafka_partition
+                   AND f.kafka_offset >= r.start_offset AND f.kafka_offset < r.end_offset),
+k AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY query_name, batch_id ORDER BY kafka_partition, kafka_offset) AS position
+      FROM j)
+SELECT query_name, batch_id, CAST(position AS INTEGER) AS position, kafka_partition, kafka_offset, msg_value
+FROM k WHERE position <= 10
+"""
+
+_RESUME_SQL = f"""
+f AS ({JOB_ROWS_SQL}),
+firsts AS (SELECT query_name, kafka_partition, MIN(kafka_offset) AS first_offset FROM f GROUP BY 1, 2),
+ends AS (SELECT query_name, kafka_partition, MAX(end_offset) AS end_offset FROM batch_commits GROUP BY 1, 2),
+res AS (SELECT firsts.query_name, firsts.kafka_partition, COALESCE(ends.end_offset, first_offset) AS resume_offset
+        FROM firsts LEFT JOIN ends USING (query_name, kafka_partition))
+"""
+
+UNCOMMITTED_BACKLOG_SQL = f"""
+WITH {_RESUME_SQL},
+w AS (SELECT res.query_name, res.kafka_partition, COUNT(*) AS backlog_rows, MIN(f.kafka_ts) AS oldest
+      FROM res JOIN f ON f.query_name = res.query_name AND f.kafka_partition = res.kafka_partition
+                     AND f.kafka_offset >= res.resume_offset
+      GROUP BY 1, 2)
+SELECT res.query_name, res.kafka_partition, res.resume_offset, COALESCE(w.backlog_rows, 0) AS backlog_rows,
+       w.oldest AS oldest_backlog_arrival
+FROM res LEFT JOIN w USING (query_name, kafka_partition)
+"""
+
+STORE_ARCHIVE_RESTART_RESUME_SQL = f"""
+WITH {_RESUME_SQL}
+SELECT s.topic, s.kafka_partition, s.kafka_offset, s.kafka_ts, s.msg_value
+FROM store_feed s JOIN res ON res.query_name = 'store_archive' AND res.kafka_partition = s.kafka_partition
+WHERE s.kafka_offset >= res.resume_offset
+"""
