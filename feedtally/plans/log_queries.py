@@ -246,3 +246,24 @@ SELECT s.topic, s.kafka_partition, s.kafka_offset, s.kafka_ts, s.msg_value
 FROM store_feed s JOIN res ON res.query_name = 'store_archive' AND res.kafka_partition = s.kafka_partition
 WHERE s.kafka_offset >= res.resume_offset
 """
+
+COMMIT_TILING_CHECK_SQL = f"""
+WITH f AS ({JOB_ROWS_SQL}),
+d AS (SELECT DISTINCT query_name, kafka_partition, batch_id, start_offset, end_offset FROM batch_commits),
+n AS (SELECT *, LEAD(start_offset) OVER (PARTITION BY query_name, kafka_partition
+                                         ORDER BY batch_id, start_offset, end_offset) AS next_start
+      FROM d),
+per_batch AS (SELECT query_name, kafka_partition, batch_id, COUNT(*) AS pairs FROM d GROUP BY 1, 2, 3),
+conf AS (SELECT query_name, kafka_partition, COUNT(*) AS batches, COUNT(*) FILTER (WHERE pairs > 1) AS conflicts
+         FROM per_batch GROUP BY 1, 2),
+steps AS (SELECT query_name, kafka_partition,
+                 COUNT(*) FILTER (WHERE next_start > end_offset) AS gaps,
+                 COUNT(*) FILTER (WHERE next_start < end_offset) AS "overlaps",
+                 MAX(end_offset) AS committed_end,
+                 FIRST(start_offset ORDER BY batch_id, start_offset) AS least_start
+          FROM n GROUP BY 1, 2),
+firsts AS (SELECT query_name, kafka_partition, MIN(kafka_offset) AS first_offset FROM f GROUP BY 1, 2)
+SELECT steps.query_name, steps.kafka_partition, batches, conflicts, gaps, "overlaps",
+       COALESCE(least_start = first_offset, false) AS starts_at_first, committed_end
+FROM steps JOIN conf USING (query_name, kafka_partition) LEFT JOIN firsts USING (query_name, kafka_partition)
+"""

@@ -125,3 +125,10 @@ def transform_and_save(spark: SparkSession, root: str) -> DataFrame:
 STORE_FEED_PARQUET_ARCHIVE_SQL = """
 SELECT topic, kafka_partition, kafka_offset, kafka_ts, msg_value FROM store_feed
 """
+
+# Reference SQL (DuckDB): each store value, NULL as empty, written as one line and read back split
+# at LF, CR LF or a lone CR.
+STORE_FEED_TEXT_ARCHIVE_SQL = """
+SELECT unnest(array_pop_back(string_split_regex(COALESCE(msg_value, '') || chr(10), '\\r\\n|\\r|\\n'))) AS value
+FROM store_feed
+"""
