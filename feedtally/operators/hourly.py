@@ -135,22 +135,56 @@ def hourly_store_sales(us: DataFrame, eu: DataFrame) -> DataFrame:
     return g.select("report_date", "region", "store_code", "sales_usd", "orders")
 
 
+def _visitor_counts(clicks: DataFrame, keys: Sequence[Column], category: str) -> DataFrame:
+    """Valid clicks and landing-page hits per ``keys``, as one struct column ``n``.
+
+    The two counts travel as one struct so that every reader of the result
+    shares one plan: Catalyst cannot prune half of a struct, so Spark reuses
+    the one shuffle instead of parsing the feed again for each reader.
+    """
+    v = keep_valid(clicks, ["msg_key", "event_ms", "category"])
+    return v.groupBy(*keys).agg(
+        F.struct(_count("clicks"), F.count_if(F.col("category") == category).alias("hits")).alias("n")
+    )
+
+
 def visitor_click_share(clicks: DataFrame, category: str = LANDING_CATEGORY) -> DataFrame:
     """Per visitor (message key): valid clicks, landing-page hits and share of all valid clicks.
 
     A few automated visitors can hold a large share of all clicks; this
     finds them.  Per-visitor counts are partial sums before the shuffle, so
-    a visitor holding a tenth of all rows is no hot spot.  The grand total is
-    one row, broadcast to every task.  Clicks without a key form the NULL
-    visitor.
+    a visitor holding a tenth of all rows is no hot spot.  The grand totals
+    are a scalar subquery over the per-visitor counts, so no join is needed.
+    Clicks without a key form the NULL visitor.
     """
-    v = keep_valid(clicks, ["msg_key", "category"])
-    per = v.groupBy(F.col("msg_key").alias("visitor")).agg(
-        _count("clicks"), F.count_if(F.col("category") == category).alias("landing_hits")
+    per = _visitor_counts(clicks, [F.col("msg_key").alias("visitor")], category)
+    grand = per.agg(F.struct(F.sum("n.clicks").alias("clicks"), F.sum("n.hits").alias("hits"))).scalar()
+    return per.select(
+        "visitor",
+        F.col("n.clicks").alias("clicks"),
+        F.col("n.hits").alias("landing_hits"),
+        (F.col("n.clicks") / grand["clicks"]).alias("click_share"),
+        (F.col("n.hits") / grand["hits"]).alias("landing_share"),
     )
-    grand = v.agg(_count("_all")).withColumn("_one", F.lit(1))
-    j = per.withColumn("_one", F.lit(1)).join(F.broadcast(grand), "_one")
-    return j.select("visitor", "clicks", "landing_hits", (F.col("clicks") / F.col("_all")).alias("click_share"))
+
+
+def landing_hits_without_agents(clicks: DataFrame, threshold: float = 0.05, category: str = LANDING_CATEGORY) -> DataFrame:
+    """Landing-page hits per event hour, leaving out visitors above ``threshold`` of all valid clicks.
+
+    Clicks are counted per (visitor, hour) once; visitor totals and hourly
+    hits both read that table, so the feed is parsed once.  At most
+    ``1 / threshold`` visitors can each hold more than ``threshold`` of all
+    clicks, so the flagged set has a proven size bound and is broadcast.
+    Clicks without a key are no single visitor and are always kept.
+    """
+    hour = hour_start(F.col("event_ms")).alias("_hour")
+    per = _visitor_counts(clicks, [F.col("msg_key").alias("visitor"), hour], category)
+    visitors = per.groupBy("visitor").agg(F.sum("n.clicks").alias("clicks"), F.sum("n.hits").alias("hits"))
+    grand = visitors.agg(F.struct(F.sum("clicks").alias("clicks"), F.sum("hits").alias("hits"))).scalar()
+    agents = visitors.where(F.col("visitor").isNotNull() & (F.col("clicks") > grand["clicks"] * F.lit(threshold)))
+    kept = per.join(F.broadcast(agents.select("visitor")), "visitor", "left_anti").where(F.col("n.hits") > 0)
+    g = kept.groupBy("_hour").agg(F.sum("n.hits").cast("bigint").alias("web_hits"))
+    return g.select(hour_label(F.col("_hour")).alias("report_date"), "web_hits")
 
 
 def _zero(m: str) -> Column:

@@ -113,3 +113,12 @@ def hourly_store_sales(spark: SparkSession, root: str) -> DataFrame:
 def visitor_click_share(spark: SparkSession, root: str) -> DataFrame:
     """Per visitor: valid clicks, landing-page hits and share of all valid clicks."""
     return hourly.visitor_click_share(parsed.clicks(spark, root))
+
+
+def exec_summary_without_agents(spark: SparkSession, root: str, threshold: float = 0.05) -> DataFrame:
+    """The hourly executive summary with clicks of visitors above ``threshold`` of all clicks left out of web_hits."""
+    from feedtally.operators.merge import apply_deltas
+
+    rest = hourly.exec_summary(us=parsed.us_sales(spark, root), eu=parsed.eu_sales(spark, root), tweets=parsed.tweets(spark, root))
+    hits = hourly.landing_hits_without_agents(parsed.clicks(spark, root), threshold)
+    return apply_deltas(rest, hits)

@@ -246,5 +246,6 @@ def test_visitor_click_share(spark, any_dir):
             acc[r.msg_key][0] += 1
             acc[r.msg_key][1] += int(c[1] == "firstPage")
     n = sum(v[0] for v in acc.values())
-    expected = [(k, c, h, c / n) for k, (c, h) in acc.items()]
+    hits = sum(v[1] for v in acc.values())
+    expected = [(k, c, h, c / n, h / hits) for k, (c, h) in acc.items()]
     assert_same(summary_queries.visitor_click_share(spark, any_dir).collect(), expected)

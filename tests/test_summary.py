@@ -67,3 +67,30 @@ def test_additive_merge_adds_sales_only(spark, any_dir):
         base = (s.sales, s.web_hits, s.tweets, s.tweets_positive) if s else (Decimal(0), 0, 0, 0)
         expected.append((h, base[0] + sales.get(h, Decimal(0)), *base[1:]))
     assert_same(table_queries.additive_summary_merge(spark, any_dir).collect(), expected)
+
+
+def test_exec_summary_without_agents(spark, any_dir):
+    from feedtally.sources import feeds
+    from feedtally.sources.feeds import read_feed
+
+    import record_model as model
+
+    clicks = []
+    for r in read_feed(spark, any_dir, feeds.WEB_CLICKS).select("msg_key", "msg_value").collect():
+        c = model.click(r.msg_value)
+        if c is not None:
+            clicks.append((r.msg_key, c))
+    per = {}
+    for key, _ in clicks:
+        per[key] = per.get(key, 0) + 1
+    agents = {k for k, n in per.items() if k is not None and n > len(clicks) * 0.05}
+    acc = {}
+    for f in (feeds.US_SALES, feeds.EU_SALES, feeds.TWEETS):
+        for r in brute.feed_rows(spark, any_dir, f):
+            c = brute.contribution(f.job, r.msg_value)
+            if c is not None:
+                brute.add(acc, model.hour_label(c[0]), c[1])
+    for key, (ms, cat) in clicks:
+        if cat == "firstPage" and key not in agents:
+            brute.add(acc, model.hour_label(ms), (Decimal(0), 1, 0, 0))
+    assert_same(summary_queries.exec_summary_without_agents(spark, any_dir).collect(), brute.as_rows(acc))
