@@ -82,3 +82,44 @@ def test_stored_summary_is_untouched_without_input(spark, small_dir):
         if h not in touched:
             assert (got[h].sales, got[h].web_hits, got[h].tweets, got[h].tweets_positive) == m
     assert all(isinstance(r.sales, Decimal) for r in got.values())
+
+
+def test_restart_resumes_without_counting_twice(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from feedtally.sources.feeds import read_feed_stream
+    from feedtally.streaming.runner import await_all
+    from feedtally.streaming.summary_jobs import read_delta_summary, start_summary_job
+
+    rows = read_feed(spark, small_dir, feeds.US_SALES)
+    cut = rows.agg(F.percentile_approx(F.unix_millis("kafka_ts"), 0.5)).first()[0]
+    capture = f"{tmp_path}/tables/{feeds.US_SALES.table}.parquet"
+    folder, checkpoint = f"{tmp_path}/deltas", f"{tmp_path}/checkpoint"
+
+    def run():
+        stream = read_feed_stream(spark, f"{tmp_path}/tables", feeds.US_SALES, max_files_per_trigger=1)
+        await_all([start_summary_job(stream, feeds.US_SALES.job, folder, checkpoint, available_now=True, preview=None)])
+        return read_delta_summary(spark, folder).collect()
+
+    def expected(limit_ms):
+        acc = {}
+        for r in brute.feed_rows(spark, small_dir, feeds.US_SALES):
+            c = brute.contribution(feeds.US_SALES.job, r.msg_value)
+            if c is not None and (limit_ms is None or _ms(r.kafka_ts) < limit_ms):
+                brute.add(acc, brute.model.hour_label(c[0]), c[1])
+        return brute.as_rows(acc)
+
+    rows.where(F.unix_millis("kafka_ts") < cut).repartition(3).write.parquet(capture)
+    first = run()
+    assert_same(first, expected(cut))
+    # A restart with nothing new adds nothing.
+    assert_same(run(), first)
+    # Files that arrive later are read once, after the committed ones.
+    rows.where(F.unix_millis("kafka_ts") >= cut).repartition(2).write.mode("append").parquet(capture)
+    assert_same(run(), expected(None))
+
+
+def _ms(t):
+    import datetime
+
+    return (t - datetime.datetime(1970, 1, 1)) // datetime.timedelta(milliseconds=1)
