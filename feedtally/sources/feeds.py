@@ -117,8 +117,14 @@ def kafka_options(
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
     extra: dict[str, str] | None = None,
+    min_partitions: int | None = None,
 ) -> dict[str, str]:
-    """Options of a Kafka source that reads ``topic`` from its earliest offset."""
+    """Options of a Kafka source that reads ``topic`` from its earliest offset.
+
+    ``min_partitions`` asks Spark to cut each trigger's offset ranges into at
+    least that many tasks, so a topic partition far busier than the others
+    is read and parsed by several tasks rather than one.
+    """
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
@@ -127,6 +133,8 @@ def kafka_options(
     }
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
     opts.update(extra or {})
     return opts
 
