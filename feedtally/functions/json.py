@@ -71,8 +71,8 @@ def is_number_type(t: Column) -> Column:
 def numeric_text(value: Column, lenient: bool = False) -> Column:
     """Decimal text of a numeric member, or NULL when it is not numeric.
 
-    Strict: a JSON number, or a string holding a decimal number.  Lenient (the
-    original jobs' reading): a JSON null, a boolean or a non-numeric string
+    Strict: a JSON number, or a string holding a decimal number.  Lenient, for
+    producers that fill unknown fields with junk: a JSON null, a boolean or a non-numeric string
     also reads, as ``0``, or ``1`` for ``true``.  ``NaN``/``Infinity`` strings,
     objects and arrays never read.
     """

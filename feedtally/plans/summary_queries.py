@@ -71,7 +71,7 @@ def exec_summary_in_zone(spark: SparkSession, root: str, tz: str = "America/New_
 
 
 def exec_summary_lenient(spark: SparkSession, root: str) -> DataFrame:
-    """The executive summary with the original jobs' lenient field reading."""
+    """The executive summary with lenient field reading: unreadable present fields count as zero."""
     return hourly.exec_summary(
         parsed.us_sales(spark, root, lenient=True),
         parsed.eu_sales(spark, root, lenient=True),
