@@ -31,6 +31,7 @@ from feedtally.functions.numbers import TOTAL_TYPE
 from feedtally.operators import hourly, records
 from feedtally.operators.merge import apply_deltas
 from feedtally.sources import feeds
+from feedtally.sources.feeds import spread
 from feedtally.sources.summary import MEASURES, empty_summary
 from feedtally.streaming.runner import log_preview, transform_and_save
 
@@ -147,7 +148,7 @@ def start_summary_job(
     parse = PARSERS[job]
     return transform_and_save(
         stream,
-        lambda batch: batch_delta(parse(batch), job, tz),
+        lambda batch: batch_delta(parse(spread(batch)), job, tz),
         DeltaFolderSink(folder, job),
         checkpoint,
         preview=preview,
