@@ -187,6 +187,21 @@ def landing_hits_without_agents(clicks: DataFrame, threshold: float = 0.05, cate
     return g.select(hour_label(F.col("_hour")).alias("report_date"), "web_hits")
 
 
+def author_daily_activity(tweets: DataFrame) -> DataFrame:
+    """Per author (message key) and UTC event day: valid tweets and positive tweets.
+
+    Authors are skewed; counts are partial sums before the shuffle, so a
+    prolific author is no hot spot.  Tweets without a key form the NULL
+    author.
+    """
+    v = keep_valid(tweets, ["msg_key", "event_ms", "is_positive"])
+    day = F.substring(hour_label(F.col("event_ms")), 1, 10)
+    g = v.groupBy(F.col("msg_key").alias("author"), day.alias("report_day")).agg(
+        _count("tweets"), F.count_if(F.col("is_positive")).alias("tweets_positive")
+    )
+    return g.select("author", "report_day", "tweets", "tweets_positive")
+
+
 def _zero(m: str) -> Column:
     return F.lit(0).cast(TOTAL_TYPE if m == "sales" else "bigint")
 

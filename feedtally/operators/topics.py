@@ -93,3 +93,26 @@ def lag_quantiles(valid: DataFrame, quantiles=(0.5, 0.9, 0.99, 0.999), accuracy:
     g = d.groupBy("topic").agg(F.count(F.lit(1)).alias("records"), q.alias("_q"))
     names = ["p50_ms", "p90_ms", "p99_ms", "p999_ms"]
     return g.select("topic", "records", *[F.col("_q")[i].cast("bigint").alias(n) for i, n in enumerate(names)])
+
+
+def latest_per_key(rows: DataFrame) -> DataFrame:
+    """Per topic and message key, the latest record by arrival, as log compaction would keep it.
+
+    Latest means greatest ``kafka_ts``, ties by partition then offset.  A
+    NULL value (tombstone) as the latest record marks the key deleted.
+    ``max_by`` is a partial aggregate, so a key with very many records is
+    folded in every task before the shuffle.  Records without a key form
+    the NULL key.
+    """
+    order = F.struct("kafka_ts", "kafka_partition", "kafka_offset")
+    rec = F.struct("kafka_ts", "kafka_partition", "kafka_offset", "msg_value")
+    g = rows.groupBy("topic", "msg_key").agg(F.max_by(rec, order).alias("_last"), F.count(F.lit(1)).alias("records"))
+    return g.select(
+        "topic", "msg_key",
+        F.col("_last.msg_value").alias("msg_value"),
+        F.col("_last.msg_value").isNull().alias("deleted"),
+        F.col("_last.kafka_ts").alias("kafka_ts"),
+        F.col("_last.kafka_partition").alias("kafka_partition"),
+        F.col("_last.kafka_offset").alias("kafka_offset"),
+        "records",
+    )

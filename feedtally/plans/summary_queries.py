@@ -122,3 +122,8 @@ def exec_summary_without_agents(spark: SparkSession, root: str, threshold: float
     rest = hourly.exec_summary(us=parsed.us_sales(spark, root), eu=parsed.eu_sales(spark, root), tweets=parsed.tweets(spark, root))
     hits = hourly.landing_hits_without_agents(parsed.clicks(spark, root), threshold)
     return apply_deltas(rest, hits)
+
+
+def tweet_author_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per author and UTC day: valid tweets and positive tweets."""
+    return hourly.author_daily_activity(parsed.tweets(spark, root))

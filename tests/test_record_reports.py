@@ -249,3 +249,16 @@ def test_visitor_click_share(spark, any_dir):
     hits = sum(v[1] for v in acc.values())
     expected = [(k, c, h, c / n, h / hits) for k, (c, h) in acc.items()]
     assert_same(summary_queries.visitor_click_share(spark, any_dir).collect(), expected)
+
+
+def test_tweet_author_activity(spark, any_dir):
+    from feedtally.sources.feeds import read_feed
+
+    acc = defaultdict(lambda: [0, 0])
+    for r in read_feed(spark, any_dir, feeds.TWEETS).select("msg_key", "msg_value").collect():
+        t = model.tweet(r.msg_value)
+        if t is not None:
+            a = acc[(r.msg_key, model.hour_label(t[0])[:10])]
+            a[0] += 1
+            a[1] += int("cool" in t[1] or "great" in t[1])
+    assert_same(summary_queries.tweet_author_activity(spark, any_dir).collect(), [(*k, *v) for k, v in acc.items()])
