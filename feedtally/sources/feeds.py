@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,8 +68,13 @@ def spread(df: DataFrame) -> DataFrame:
     their topic position, so a retried task gets the same rows.  A large
     capture already splits into more tasks than cores and is left as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        tasks = df.rdd.getNumPartitions()
+    except (AttributeError, PySparkException):
+        # Sessions without the RDD API (Spark Connect) leave the plan as it is.
+        return df
+    if tasks >= cores:
         return df
     return df.repartition(cores, *POSITION)
 

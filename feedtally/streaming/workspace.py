@@ -13,6 +13,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 
@@ -22,12 +23,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     Read from the session; only when the session names none (a local test
     session) is a fresh local folder set as the checkpoint directory.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except PySparkException:
+        # Sessions without a local SparkContext (Spark Connect) rely on the setting alone.
+        sc = None
+    if sc is not None:
+        root = sc.getCheckpointDir() or root
     if not root:
         root = tempfile.mkdtemp(prefix="feedtally-checkpoints-")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
+        if sc is not None:
+            sc.setCheckpointDir(root)
+            root = sc.getCheckpointDir() or root
     return root.rstrip("/")
 
 
