@@ -183,3 +183,22 @@ def test_tweet_edge_cases(spark):
         if t is not None:
             expected.append((i, t[0], t[1], "cool" in t[1] or "great" in t[1]))
     assert_same(got, expected)
+
+
+def test_quarantine_rows_are_the_rejected_records(spark, any_dir):
+    """Exactly the records the rules reject are set aside, unchanged, each with a reason."""
+    expected = []
+    checks = {
+        feeds.US_SALES: lambda v: model.sale(v, "ORDER_VALUE"),
+        feeds.EU_SALES: lambda v: model.sale(v, "ORDER_AMOUNT"),
+        feeds.WEB_CLICKS: model.click,
+        feeds.TWEETS: model.tweet,
+    }
+    for feed, parse in checks.items():
+        for r in read_feed(spark, any_dir, feed).collect():
+            if parse(r.msg_value) is None:
+                expected.append((r.topic, r.kafka_partition, r.kafka_offset, r.kafka_ts, r.msg_value))
+    q = record_queries.malformed_record_quarantine(spark, any_dir)
+    assert q.where("reason IS NULL OR reason = ''").count() == 0
+    got = q.select("topic", "kafka_partition", "kafka_offset", "kafka_ts", "msg_value").collect()
+    assert_same(got, expected)

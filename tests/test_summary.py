@@ -28,6 +28,10 @@ def test_hourly_queries_agree_with_summary(spark, small_dir):
     assert hits == {h: v[1] for h, v in acc.items() if v[1]}
     tw = {r.report_date: (r.tweets, r.tweets_positive) for r in summary_queries.hourly_positive_tweets(spark, small_dir).collect()}
     assert tw == {h: (v[2], v[3]) for h, v in acc.items() if v[2]}
+    counts = {r.report_date: r.tweets for r in summary_queries.hourly_tweets(spark, small_dir).collect()}
+    assert counts == {h: v[2] for h, v in acc.items() if v[2]}
+    for r in summary_queries.hourly_eu_sales_usd(spark, small_dir).collect():
+        assert r.sales_usd == r.sales_eur * Decimal("1.5")
     us = {r.report_date: r.sales for r in summary_queries.hourly_us_sales(spark, small_dir).collect()}
     eu = {r.report_date: r.sales_usd for r in summary_queries.hourly_eu_sales_usd(spark, small_dir).collect()}
     combined = {r.report_date: r.sales for r in summary_queries.combined_hourly_sales(spark, small_dir).collect()}
