@@ -20,8 +20,10 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint directory.
 
-    Read from the session; only when the session names none (a local test
-    session) is a fresh local folder set as the checkpoint directory.
+    Read from the session; only when a local-mode session (such as a test
+    session) names none is a fresh local folder set as the checkpoint
+    directory. A cluster session without the setting is an error: a
+    machine-local folder would not survive the loss of an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     try:
@@ -32,6 +34,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if sc is not None:
         root = sc.getCheckpointDir() or root
     if not root:
+        master = spark.conf.get("spark.master", "") or ""
+        if not master.startswith("local"):
+            raise ValueError(
+                "spark.checkpoint.dir is not set; name a shared folder for checkpoints"
+            )
         root = tempfile.mkdtemp(prefix="feedtally-checkpoints-")
         if sc is not None:
             sc.setCheckpointDir(root)
