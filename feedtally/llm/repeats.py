@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedtally.llm.tables import by_group, slices, stored, tiled
+from feedtally.llm.tables import by_group, met, slices, stored, tiled
 
 LENGTH = 400
 # Length of the short strings whose smallest hash names a stretch.
@@ -30,7 +30,9 @@ REACH = 1 << 21
 # Bytes by which suffixes are sorted before blind tries take over.
 SHALLOW = 16
 # Stretches of one hash that are sorted together; more are dealt over several groups.
-TILE = 4096
+TILE = 2048
+# Bytes of stretches that are sorted at a time, or one group if that has more.
+TOGETHER = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -196,6 +198,9 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
         return pa.RecordBatch.from_arrays(columns, names=["doc", "hash", "first", "last", "name", "content", "twice"])
 
     found = stored(texts.mapInArrow(cut, "doc long, hash long, first long, last long, name long, content long, twice boolean"), "stretches")
+    # Most names occur once, and their stretches are done with.
+    shared = found.groupBy("name").agg(F.count(F.lit(1)).alias("n"), F.max("twice").alias("twice")).where("n > 1 or twice").select("name")
+    found = stored(found.join(shared, "name"), "shared-stretches")
     kinds = stored(
         found.groupBy("name", "content").agg(
             F.count(F.lit(1)).alias("times"), F.max("twice").alias("twice"), F.min(F.struct("doc", "hash", "first", "last")).alias("one")
@@ -209,16 +214,16 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
     # Stretches that share a name but differ may still have windows in common, and one may repeat itself.
     several = kinds.groupBy("name").agg(F.count(F.lit(1)).alias("n"), F.max("twice").alias("twice"))
     several = several.where("n > 1 or twice").select("name")
-    asked = kinds.join(several, "name").groupBy("one.doc", "one.hash").agg(
-        F.collect_list(F.struct("one.first", "one.last", "name", "content", "times")).alias("asked")
+    asked = tiled(kinds.join(several, "name"), "name", "content", TILE).groupBy("one.doc", "one.hash").agg(
+        F.collect_list(F.struct("one.first", "one.last", "group", "content", "times")).alias("asked")
     )
-    pieces = (
-        texts.join(asked, ["doc", "hash"]).select("doc", "hash", "data", F.explode("asked").alias("a"))
-        .select("doc", "hash", "a.*", F.substring("data", F.col("a.first") + 1, F.col("a.last") - F.col("a.first") + length).alias("data"))
+    part_of = lambda a: F.substring("data", (a["first"] + 1).cast("int"), (a["last"] - a["first"] + length).cast("int"))
+    pieces = texts.join(asked, ["doc", "hash"]).select(
+        "doc", "hash", F.explode(F.transform("asked", lambda a: F.struct(a.alias("a"), part_of(a).alias("data")))).alias("piece")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in by_group(batches, "group"):
+        for part in by_group(slices(batches, "data", TOGETHER), "group"):
             part = part.combine_chunks()
             group, content = part["group"].to_numpy(), part["content"].to_numpy()
             # A repeated row sends its pieces twice.
@@ -244,9 +249,8 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
                 names=["doc", "hash", "start", "end"],
             )
 
-    dealt = tiled(pieces, "name", "content", TILE)
-    columns = ["group", "content", "doc", "hash", "first", "last", "times", "data"]
-    return whole.union(dealt.select(*columns).mapInArrow(compare, "doc long, hash long, start long, end long"))
+    dealt = met(pieces.select("doc", "hash", "piece.a.*", "piece.data"))
+    return whole.union(dealt.mapInArrow(compare, "doc long, hash long, start long, end long"))
 
 
 def without_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
@@ -266,6 +270,7 @@ def without_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text", le
     spans = repeated_spans(texts, length).distinct().groupBy(F.col("doc").alias("_doc"), F.col("hash").alias("_hash")).agg(
         F.collect_list(F.struct("start", "end")).alias("_spans")
     )
+    # The bytes are made after the join, so that a text is shuffled once and not in two forms.
     rows = kept.withColumns(keys).join(spans, ["_doc", "_hash"], "left").drop("_doc", "_hash").withColumn("_data", data)
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 

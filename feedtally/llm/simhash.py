@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.llm.tables import by_group, components, local_components, slices, stored, tiled
+from feedtally.llm.tables import by_group, components, local_components, met, slices, stored, tiled
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -125,7 +125,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(found[a].view(np.int64)), pa.array(found[b].view(np.int64))], names=["a", "b"])
 
     dealt = tiled(index, "entry", "fingerprint", TILE).select("group", "side", "fingerprint")
-    return dealt.mapInArrow(compare, "a long, b long")
+    return met(dealt).mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -110,8 +110,8 @@ def tiled(rows: DataFrame, key: str, spread: str, tile: int) -> DataFrame:
 
     A key with more than ``tile`` rows is cut into tiles by the hash of the
     column ``spread``, and each pair of tiles is a group. Adds ``group``, by
-    which the partitions are sorted, and ``side``: rows of a group with sides
-    1 and 2 need only meet rows of the other side; 0 means all.
+    which :func:`met` brings rows together, and ``side``: rows of a group with
+    sides 1 and 2 need only meet rows of the other side; 0 means all.
     """
     large = rows.groupBy(key).count().where(F.col("count") > tile).withColumn("_tiles", F.ceil(F.col("count") / tile)).drop("count")
     own = F.pmod(F.xxhash64(spread), F.coalesce("_tiles", F.lit(1)))
@@ -119,7 +119,11 @@ def tiled(rows: DataFrame, key: str, spread: str, tile: int) -> DataFrame:
     dealt = rows.join(large, key, "left").withColumn("_own", own).withColumn("_other", F.explode(every))
     low, high = F.least("_own", "_other"), F.greatest("_own", "_other")
     side = F.when(F.col("_own") == F.col("_other"), 0).when(F.col("_own") < F.col("_other"), 1).otherwise(2)
-    dealt = dealt.withColumns({"group": F.xxhash64(key, low, high), "side": side}).drop("_tiles", "_own", "_other")
+    return dealt.withColumns({"group": F.xxhash64(key, low, high), "side": side}).drop("_tiles", "_own", "_other")
+
+
+def met(dealt: DataFrame) -> DataFrame:
+    """``dealt`` with the rows of each ``group`` side by side in one partition."""
     return dealt.repartition("group").sortWithinPartitions("group")
 
 

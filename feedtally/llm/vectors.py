@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.llm.tables import by_group, components, local_components, stored, tiled
+from feedtally.llm.tables import by_group, components, local_components, met, stored, tiled
 
 THRESHOLD = 0.93
 TILE = 4096
@@ -133,7 +133,7 @@ def near_duplicates(
                 )
 
     dealt = tiled(units, "key", "id", TILE).select("group", "side", "id", "copies", "unit")
-    found = stored(dealt.mapInArrow(compare, "a long, b long, links long"), "vector-links")
+    found = stored(met(dealt).mapInArrow(compare, "a long, b long, links long"), "vector-links")
     links = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     reached = components(found.select("a", "b"))
     classes = (
