@@ -3,9 +3,9 @@
 Topic values are JSON documents.  ``try_parse_json`` is strict about quotes,
 ``NaN``/``Infinity`` literals, leading zeros, unescaped control characters and
 repeated member names, and it keeps decimal numbers exact.  It does ignore
-text after the first complete value, so :func:`parse_object` also requires the
-text to end with ``}`` (plus JSON whitespace), which the one top-level object
-of a well-formed document always does.
+text after the first complete value, so :func:`parse_object` parses the text as
+the first element of an array whose second is the text's own hash: anything
+else after the object moves the hash from its place.
 
 Each document should be parsed once per row.  Callers keep the parsed variant
 in its own projection and read members from it with ``variant_get``; see
@@ -31,7 +31,15 @@ NON_FINITE_TEXT = r"\A[+-]?(NaN|Infinity)\z"
 
 def parse_object(text: Column) -> Column:
     """VARIANT of ``text`` when it is one strict JSON object, else NULL."""
-    return F.when(text.rlike(OBJECT_END), F.try_parse_json(text))
+    mark = F.xxhash64(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+
+    def alone(found: Column) -> Column:
+        marked = F.try_variant_get(found, "$[1]", "bigint") == mark
+        return F.when(marked, F.variant_get(found, "$[0]", "variant"))
+
+    # Inside a lambda the parsed value has a name, so it is parsed once.
+    return F.when(text.rlike(OBJECT_END), F.transform(F.array(both), alone)[0])
 
 
 def member(doc: Column, path: str) -> Column:

@@ -16,15 +16,26 @@ RATE_TYPE = "decimal(12,6)"
 # Wide enough to truncate any epoch in range exactly.
 _EPOCH_TEXT_TYPE = "decimal(38,18)"
 
+# A negative exponent of five digits or more: the number is 0 to any precision used
+# here, and a cast would spend minutes on writing out its zeros.
+_TINY = r"[eE]-0*[1-9][0-9]{4,}\z"
+_PLAIN = r"\A[+-]?[0-9]*(\.[0-9]*)?\z"
+
+
+def _bounded(text: Column) -> Column:
+    return F.when(text.rlike(_TINY), F.lit("0")).otherwise(text)
+
 
 def to_amount(text: Column) -> Column:
     """DECIMAL(18,4) of decimal text, rounded half away from zero; NULL if it does not fit."""
-    return text.try_cast(AMOUNT_TYPE)
+    return _bounded(text).try_cast(AMOUNT_TYPE)
 
 
 def truncate_to_long(text: Column) -> Column:
     """BIGINT of decimal text truncated toward zero; NULL if it does not fit."""
-    return text.try_cast(_EPOCH_TEXT_TYPE).try_cast("bigint")
+    # Decimals are cut off as text, since a cast rounds those that don't fit.
+    whole = F.when(text.rlike(_PLAIN), F.concat(F.substring_index(text, ".", 1), F.lit(".0"))).otherwise(_bounded(text))
+    return whole.try_cast(_EPOCH_TEXT_TYPE).try_cast("bigint")
 
 
 def times_rate(amount: Column, rate) -> Column:

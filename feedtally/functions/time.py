@@ -19,7 +19,6 @@ MS_PER_DAY = 86_400_000
 MIN_EVENT_MS = 0
 MAX_EVENT_MS = 253_402_214_400_000
 
-HOUR_FORMAT = "yyyy-MM-dd HH:00:00"
 HOUR_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:00:00\z"
 
 
@@ -47,7 +46,8 @@ def hour_label(ms: Column, tz: str = "UTC") -> Column:
     wall = utc_wall_clock(ms)
     if tz != "UTC":
         wall = F.convert_timezone(F.lit("UTC"), F.lit(tz), wall)
-    return F.date_format(wall, HOUR_FORMAT)
+    # Cast to text, not formatted: formatting goes through the session's time zone.
+    return F.concat(F.substring(wall.cast("string"), 1, 13), F.lit(":00:00"))
 
 
 def label_to_ms(label: Column) -> Column:

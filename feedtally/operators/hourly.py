@@ -163,8 +163,8 @@ def visitor_click_share(clicks: DataFrame, category: str = LANDING_CATEGORY) ->
         "visitor",
         F.col("n.clicks").alias("clicks"),
         F.col("n.hits").alias("landing_hits"),
-        (F.col("n.clicks") / grand["clicks"]).alias("click_share"),
-        (F.col("n.hits") / grand["hits"]).alias("landing_share"),
+        F.try_divide(F.col("n.clicks"), grand["clicks"]).alias("click_share"),
+        F.try_divide(F.col("n.hits"), grand["hits"]).alias("landing_share"),
     )
 
 
