@@ -24,7 +24,7 @@ RANGE = ["query_name", "batch_id", "kafka_partition", "start_offset", "end_offse
 
 # Offsets per block of the range join.  Larger blocks list each range fewer
 # times; smaller ones give each record fewer candidate ranges.
-OFFSET_BLOCK = 1 << 12
+OFFSET_BLOCK = 1 << 8
 
 
 def committed_ranges(commits: DataFrame, jobs: Sequence[str] | None = None) -> DataFrame:

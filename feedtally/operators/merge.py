@@ -19,25 +19,6 @@ from feedtally.operators.sequence import missing_runs
 from feedtally.sources.summary import COUNT_MEASURES, MEASURES, conform
 
 
-def sum_by_map_key(df: DataFrame, map_col: str, key: str = "key", value: str = "value") -> DataFrame:
-    """Folds map columns into per-key totals: one row per key with the sum of its values."""
-    e = df.select(F.explode(F.col(map_col)).alias(key, value))
-    return e.groupBy(key).agg(F.sum(value).alias(value))
-
-
-def merge_maps(a: Column, b: Column) -> Column:
-    """Merges two maps of totals: every key of both, shared keys added."""
-    return F.map_zip_with(a, b, lambda _k, x, y: F.coalesce(x, F.lit(0)) + F.coalesce(y, F.lit(0)))
-
-
-def merge_partials(frames: Sequence[DataFrame], key: str = "report_date", value: str = "sales") -> DataFrame:
-    """Merges several partial totals tables ``(key, value)``: all keys, shared keys added."""
-    u = frames[0].select(key, value)
-    for f in frames[1:]:
-        u = u.unionByName(f.select(key, value))
-    return u.groupBy(key).agg(F.sum(value).cast(TOTAL_TYPE).alias(value))
-
-
 def apply_deltas(summary: DataFrame, *deltas: DataFrame) -> DataFrame:
     """Adds deltas to a summary: new hours start at 0; untouched hours are kept.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,7 +30,9 @@ def with_next(
     d = df.select(*df.columns, b)
     w = Window.partitionBy(*keys, "_blk").orderBy(*[F.col(c) for c in fields])
     d = d.withColumn("_next", F.lead(F.struct(*fields)).over(w))
-    heads = d.groupBy(*keys, "_blk").agg(F.min(F.struct(*fields)).alias("_head"))
+    # A plain minimum is aggregated by hash before the shuffle; one over a struct has to be sorted.
+    least = F.min(F.struct(*fields)) if carry else F.struct(F.min(order).alias(order))
+    heads = d.groupBy(*keys, "_blk").agg(least.alias("_head"))
     wb = Window.partitionBy(*keys).orderBy("_blk")
     heads = heads.select(*keys, "_blk", F.lead("_head").over(wb).alias("_next_head"))
     d = d.join(heads, on=[*keys, "_blk"], how="left")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedtally.functions.time import MS_PER_DAY, MS_PER_HOUR, hour_label, hour_start
 from feedtally.operators import commits as C
-from feedtally.operators import hourly
+from feedtally.operators import hourly, records
 from feedtally.operators.merge import apply_deltas
 from feedtally.plans import parsed
 from feedtally.sources import feeds
@@ -148,15 +148,21 @@ def uncommitted_backlog(spark: SparkSession, root: str) -> DataFrame:
 
 def summary_restart_resume(spark: SparkSession, root: str) -> DataFrame:
     """The stored summary plus what the four summary jobs add when restarted after their last commits."""
-    contrib = _contributions_by_job(spark, root)
     rows = _job_rows(spark, root, feeds.SUMMARY_FEEDS, cols=["kafka_partition", "kafka_offset"])
     resume = C.resume_offsets(
         read_commits(spark, root).where(F.col("query_name").isin([f.job for f in feeds.SUMMARY_FEEDS])),
         C.first_captured_offsets(rows),
     )
-    todo = C.backlog(contrib, resume)
-    delta = hourly.by_hour(todo, hourly.sum_measures())
-    return apply_deltas(read_summary(spark, root), delta)
+
+    def waiting(feed: feeds.Feed) -> DataFrame:
+        # Only what was never committed is parsed.
+        return C.backlog(C.tag_job(read_feed(spark, root, feed), feed), resume)
+
+    todo = hourly.summary_contributions(
+        us=records.parse_us_sales(waiting(feeds.US_SALES)), eu=records.parse_eu_sales(waiting(feeds.EU_SALES)),
+        clicks=records.parse_clicks(waiting(feeds.WEB_CLICKS)), tweets=records.parse_tweets(waiting(feeds.TWEETS)),
+    )
+    return apply_deltas(read_summary(spark, root), hourly.by_hour(todo, hourly.sum_measures()))
 
 
 def store_archive_restart_resume(spark: SparkSession, root: str) -> DataFrame:

@@ -25,16 +25,6 @@ def tweets(spark: SparkSession, root: str) -> DataFrame:
     return records.parse_tweets(read_feed(spark, root, feeds.TWEETS))
 
 
-def parser_for(feed: feeds.Feed):
-    """The parse function of a summary feed."""
-    return {
-        feeds.US_SALES.job: records.parse_us_sales,
-        feeds.EU_SALES.job: records.parse_eu_sales,
-        feeds.WEB_CLICKS.job: records.parse_clicks,
-        feeds.TWEETS.job: records.parse_tweets,
-    }[feed.job]
-
-
 def all_parsed(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The four summary feeds, parsed, by job name."""
     return {

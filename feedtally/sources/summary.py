@@ -60,7 +60,7 @@ def write_summary_version(summary: DataFrame, folder: str) -> None:
     as it was.  The summary is small (one row per hour), so one file is
     written.
     """
-    conform(summary).coalesce(1).write.mode("errorifexists").parquet(folder)
+    conform(summary).repartition(1).write.mode("errorifexists").parquet(folder)
 
 
 def publish_summary_version(spark: SparkSession, table: str, folder: str) -> None:

@@ -41,7 +41,7 @@ class LatestTotalsSink:
         self.folder = folder.rstrip("/")
 
     def __call__(self, totals: DataFrame, batch_id: int) -> None:
-        totals.coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
+        totals.repartition(1).write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
 
 
 def start_running_totals(

@@ -31,7 +31,6 @@ from feedtally.functions.numbers import TOTAL_TYPE
 from feedtally.operators import hourly, records
 from feedtally.operators.merge import apply_deltas
 from feedtally.sources import feeds
-from feedtally.sources.feeds import spread
 from feedtally.sources.summary import MEASURES, empty_summary
 from feedtally.streaming.runner import log_preview, transform_and_save
 
@@ -105,8 +104,8 @@ class DeltaFolderSink:
         return f"{self.folder}/job={self.job}/batch_id={batch_id}"
 
     def __call__(self, delta: DataFrame, batch_id: int) -> None:
-        # A delta holds one row per hour and reason: one file per batch.
-        delta.coalesce(1).write.mode("overwrite").parquet(self.path(batch_id))
+        # One row per hour and reason makes one file; the totals are finished in as many tasks as the shuffle has.
+        delta.repartition(1).write.mode("overwrite").parquet(self.path(batch_id))
 
 
 def read_deltas(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,7 +147,7 @@ def start_summary_job(
     parse = PARSERS[job]
     return transform_and_save(
         stream,
-        lambda batch: batch_delta(parse(spread(batch)), job, tz),
+        lambda batch: batch_delta(parse(batch), job, tz),
         DeltaFolderSink(folder, job),
         checkpoint,
         preview=preview,
