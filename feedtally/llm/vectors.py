@@ -56,7 +56,7 @@ def close_pairs(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.ndar
     """Pairs of rows of ``a`` and ``b``, unit vectors on their principal axes, whose product may reach ``threshold``."""
     d = a.shape[1]
     cuts = [max(1, int(d * s)) for s in STEPS] + [d]
-    rest = [(np.sqrt((x[:, k:] ** 2).sum(axis=1)) for x in (a, b)) for k in cuts]
+    rest = [[np.sqrt((x[:, k:] ** 2).sum(axis=1)) for x in (a, b)] for k in cuts]
     left, right = rest[0]
     product = a[:, : cuts[0]] @ b[:, : cuts[0]].T
     i, j = np.nonzero(product + np.outer(left, right) >= threshold)
