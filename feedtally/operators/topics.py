@@ -41,10 +41,15 @@ def offset_gaps(rows: DataFrame) -> DataFrame:
 def repeated_values(rows: DataFrame) -> DataFrame:
     """Values a topic holds at two or more distinct positions, e.g. producer retries.
 
-    Positions are first reduced to one row each with map-side combining, so
-    a value repeated very often is pre-aggregated before the shuffle on it.
+    Hashes held at more than one position are found first, over numbers alone;
+    only the texts of those are shuffled and compared. Positions are reduced
+    to one row each with map-side combining, so a value repeated very often is
+    pre-aggregated before the shuffle on it.
     """
-    pos = rows.where(F.col("msg_value").isNotNull()).groupBy("topic", "msg_value", "kafka_partition", "kafka_offset").agg(
+    hashed = rows.where(F.col("msg_value").isNotNull()).withColumn("_hash", F.xxhash64("topic", "msg_value"))
+    spans = {c: F.max(c) != F.min(c) for c in ("kafka_partition", "kafka_offset")}
+    repeated = hashed.groupBy("_hash").agg(*[s.alias(c) for c, s in spans.items()]).where("kafka_partition OR kafka_offset")
+    pos = hashed.join(repeated, "_hash", "left_semi").groupBy("topic", "msg_value", "kafka_partition", "kafka_offset").agg(
         F.min("kafka_ts").alias("kafka_ts")
     )
     g = pos.groupBy("topic", "msg_value").agg(

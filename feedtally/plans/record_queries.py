@@ -73,16 +73,6 @@ def tweet_sentiment_tags(spark: SparkSession, root: str) -> DataFrame:
     return v.select("kafka_partition", "kafka_offset", "report_date", "has_cool", "has_great", "is_positive")
 
 
-def malformed_record_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Every malformed record of the summary topics, unchanged, with the reason."""
-    cols = ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "msg_value", records.REASON]
-    parts = [records.keep_rejected(p, cols) for p in parsed.all_parsed(spark, root).values()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumnRenamed(records.REASON, "reason")
-
-
 def reject_counts_by_feed(spark: SparkSession, root: str) -> DataFrame:
     """Per summary topic: rows, valid rows and rejected rows."""
     parsed_feeds = parsed.all_parsed(spark, root)

@@ -17,24 +17,34 @@ from feedtally.sources.summary import read_summary
 from feedtally.streaming import archive, running, summary_jobs
 from feedtally.streaming import runner
 from feedtally.streaming.runner import await_all
-from feedtally.streaming.workspace import run_folder
+from feedtally.streaming.workspace import RunFolder, run_folder
 
 
-def run_summary_jobs(
-    spark: SparkSession, root: str, jobs: list[feeds.Feed], name: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Runs the summary jobs of ``jobs`` at once into one delta folder; returns the summary."""
+def consume_feeds(spark: SparkSession, root: str, jobs: list[feeds.Feed], name: str) -> RunFolder:
+    """Runs the summary jobs of ``jobs`` at once; returns the run's folder, with ``deltas`` and ``quarantine``."""
     run = run_folder(spark, name)
-    folder = run.output("deltas")
     queries = [
         summary_jobs.start_summary_job(
-            read_feed_stream(spark, root, f, max_files_per_trigger), f.job, folder, run.checkpoint(f.job),
-            available_now=True,
+            read_feed_stream(spark, root, f), f.job, run.output("deltas"), run.output("quarantine"),
+            run.checkpoint(f.job), available_now=True,
         )
         for f in jobs
     ]
     await_all(queries)
-    return summary_jobs.read_delta_summary(spark, folder, base=read_summary(spark, root))
+    return run
+
+
+def run_summary_jobs(spark: SparkSession, root: str, jobs: list[feeds.Feed], name: str) -> DataFrame:
+    """The stored summary with what the summary jobs of ``jobs`` add to it."""
+    run = consume_feeds(spark, root, jobs, name)
+    return summary_jobs.read_delta_summary(spark, run.output("deltas"), base=read_summary(spark, root))
+
+
+def malformed_record_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Every malformed record that the four summary jobs set aside while they ran, unchanged, with the reason."""
+    run = consume_feeds(spark, root, list(feeds.SUMMARY_FEEDS), "malformed_record_quarantine")
+    written = summary_jobs.read_quarantine(spark, run.output("quarantine"))
+    return written.drop("job", "batch_id").withColumnRenamed(records.REASON, "reason")
 
 
 def us_sales_summary_job(spark: SparkSession, root: str) -> DataFrame:

@@ -45,8 +45,8 @@ def transform_and_save(
 
     With ``available_now`` the query consumes what the source holds and stops;
     otherwise it triggers every ``processing_time``.  ``cache_output`` keeps
-    the transformed batch between preview and save; use it when the
-    transform is an aggregate whose result is small.
+    the transformed batch, in memory or on disk, between preview and the
+    writes of ``save``; use it when several of them read the batch.
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:

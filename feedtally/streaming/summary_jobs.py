@@ -13,8 +13,9 @@ against one summary with no lost update, and the result does not depend on
 the order in which they run or on where batches begin and end.
 
 Each delta folder also tallies the batch's rejected records per reason, in
-rows whose ``report_date`` is NULL, so malformed records are counted, not
-silently lost.
+rows whose ``report_date`` is NULL. The rejected records themselves go,
+unchanged and with their reason, to a quarantine folder laid out and replaced
+in the same way, so a bad record neither stops a job nor is lost.
 """
 
 from __future__ import annotations
@@ -48,6 +49,13 @@ DELTA_SCHEMA = T.StructType(
     ]
 )
 
+QUARANTINED = ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "msg_value", records.REASON]
+
+QUARANTINE_SCHEMA = T.StructType(
+    [feeds.FEED_SCHEMA[c] for c in QUARANTINED[:-1]]
+    + [DELTA_SCHEMA[c] for c in (records.REASON, "job", "batch_id")]
+)
+
 PARSERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     feeds.US_SALES.job: records.parse_us_sales,
     feeds.EU_SALES.job: records.parse_eu_sales,
@@ -93,8 +101,8 @@ def batch_delta(parsed: DataFrame, job: str, tz: str = "UTC") -> DataFrame:
     return g.select("report_date", records.REASON, *MEASURES, "records")
 
 
-class DeltaFolderSink:
-    """Saves a batch's delta to ``<folder>/job=<job>/batch_id=<id>``, replacing that folder only."""
+class BatchFolderSink:
+    """Saves a batch's rows to ``<folder>/job=<job>/batch_id=<id>``, replacing that folder only."""
 
     def __init__(self, folder: str, job: str):
         self.folder = folder.rstrip("/")
@@ -103,19 +111,28 @@ class DeltaFolderSink:
     def path(self, batch_id: int) -> str:
         return f"{self.folder}/job={self.job}/batch_id={batch_id}"
 
-    def __call__(self, delta: DataFrame, batch_id: int) -> None:
-        # One row per hour and reason makes one file; the totals are finished in as many tasks as the shuffle has.
-        delta.repartition(1).write.mode("overwrite").parquet(self.path(batch_id))
+    def __call__(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(self.path(batch_id))
 
 
-def read_deltas(spark: SparkSession, folder: str) -> DataFrame:
-    """Every saved delta row with its ``job`` and ``batch_id``; none before the first batch."""
+def _read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Every row saved by a :class:`BatchFolderSink`; none before the first batch."""
     try:
-        return spark.read.schema(DELTA_SCHEMA).option("basePath", folder).parquet(folder)
+        return spark.read.schema(schema).option("basePath", folder).parquet(folder)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], DELTA_SCHEMA)
+        return spark.createDataFrame([], schema)
+
+
+def read_deltas(spark: SparkSession, folder: str) -> DataFrame:
+    """Every saved delta row with its ``job`` and ``batch_id``."""
+    return _read_batches(spark, folder, DELTA_SCHEMA)
+
+
+def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every quarantined record with its reason, ``job`` and ``batch_id``."""
+    return _read_batches(spark, folder, QUARANTINE_SCHEMA)
 
 
 def read_delta_summary(
@@ -138,19 +155,26 @@ def start_summary_job(
     stream: DataFrame,
     job: str,
     folder: str,
+    quarantine: str,
     checkpoint: str,
     available_now: bool = False,
     tz: str = "UTC",
     preview=log_preview,
 ) -> StreamingQuery:
-    """Starts job ``job`` over a feed stream, adding each batch once into ``folder``."""
-    parse = PARSERS[job]
+    """Starts job ``job`` over a feed stream, adding each batch once into ``folder``.
+
+    Rejected records go to ``quarantine``. Both outputs are replaced when a
+    batch is delivered again, and the batch counts as done only once both are
+    written. The parsed batch is kept between the two writes, so each record
+    is parsed once; the preview shows records with their raw values.
+    """
+    deltas, rejected = BatchFolderSink(folder, job), BatchFolderSink(quarantine, job)
+
+    def save(parsed: DataFrame, batch_id: int) -> None:
+        rejected(records.keep_rejected(parsed, QUARANTINED), batch_id)
+        # One row per hour and reason makes one file; the totals are finished in as many tasks as the shuffle has.
+        deltas(batch_delta(parsed, job, tz).repartition(1), batch_id)
+
     return transform_and_save(
-        stream,
-        lambda batch: batch_delta(parse(batch), job, tz),
-        DeltaFolderSink(folder, job),
-        checkpoint,
-        preview=preview,
-        available_now=available_now,
-        cache_output=preview is not None,
+        stream, PARSERS[job], save, checkpoint, preview=preview, available_now=available_now, cache_output=True
     )

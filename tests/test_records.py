@@ -10,7 +10,7 @@ import record_model as model
 from compare import assert_same
 
 from feedtally.operators import records
-from feedtally.plans import record_queries
+from feedtally.plans import record_queries, stream_queries
 from feedtally.sources import feeds
 from feedtally.sources.feeds import FEED_SCHEMA, read_feed
 
@@ -80,7 +80,7 @@ def test_valid_and_rejected_cover_every_row(spark, any_dir):
 
 
 def test_quarantine_holds_exactly_the_rejected_rows(spark, any_dir):
-    q = record_queries.malformed_record_quarantine(spark, any_dir)
+    q = stream_queries.malformed_record_quarantine(spark, any_dir)
     assert q.where("reason IS NULL").count() == 0
     counts = record_queries.reject_counts_by_feed(spark, any_dir).collect()
     assert q.count() == sum(c.rejected_rows for c in counts)
@@ -198,7 +198,7 @@ def test_quarantine_rows_are_the_rejected_records(spark, any_dir):
         for r in read_feed(spark, any_dir, feed).collect():
             if parse(r.msg_value) is None:
                 expected.append((r.topic, r.kafka_partition, r.kafka_offset, r.kafka_ts, r.msg_value))
-    q = record_queries.malformed_record_quarantine(spark, any_dir)
+    q = stream_queries.malformed_record_quarantine(spark, any_dir)
     assert q.where("reason IS NULL OR reason = ''").count() == 0
     got = q.select("topic", "kafka_partition", "kafka_offset", "kafka_ts", "msg_value").collect()
     assert_same(got, expected)

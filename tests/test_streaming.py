@@ -94,11 +94,11 @@ def test_restart_resumes_without_counting_twice(spark, small_dir, tmp_path):
     rows = read_feed(spark, small_dir, feeds.US_SALES)
     cut = rows.agg(F.percentile_approx(F.unix_millis("kafka_ts"), 0.5)).first()[0]
     capture = f"{tmp_path}/tables/{feeds.US_SALES.table}.parquet"
-    folder, checkpoint = f"{tmp_path}/deltas", f"{tmp_path}/checkpoint"
+    folder, quarantine, checkpoint = (f"{tmp_path}/{d}" for d in ("deltas", "quarantine", "checkpoint"))
 
     def run():
         stream = read_feed_stream(spark, f"{tmp_path}/tables", feeds.US_SALES, max_files_per_trigger=1)
-        await_all([start_summary_job(stream, feeds.US_SALES.job, folder, checkpoint, available_now=True, preview=None)])
+        await_all([start_summary_job(stream, feeds.US_SALES.job, folder, quarantine, checkpoint, available_now=True)])
         return read_delta_summary(spark, folder).collect()
 
     def expected(limit_ms):
@@ -119,6 +119,32 @@ def test_restart_resumes_without_counting_twice(spark, small_dir, tmp_path):
     assert_same(run(), expected(None))
 
 
+def test_good_records_after_bad_ones_count_and_batches_delivered_twice_count_once(spark, tmp_path):
+    from feedtally.sources.feeds import FEED_SCHEMA, read_feed_stream
+    from feedtally.streaming.runner import await_all
+    from feedtally.streaming.summary_jobs import read_delta_summary, read_quarantine, start_summary_job
+
+    # Made-up sales, two of them deliberately corrupted.
+    good = '{"payload":{"SALES_DATE":1709251200000,"ORDER_VALUE":2.5}}'
+    values = ['{"payload":', None, good, good]
+    rows = [
+        {"topic": feeds.US_SALES.topic, "kafka_partition": 0, "kafka_offset": i, "msg_value": v}
+        for i, v in enumerate(values)
+    ]
+    spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/{feeds.US_SALES.table}.parquet")
+    # The second run has a new checkpoint, so it delivers batch 0 again.
+    for checkpoint in ("first", "second"):
+        stream = read_feed_stream(spark, str(tmp_path), feeds.US_SALES)
+        await_all([start_summary_job(
+            stream, feeds.US_SALES.job, f"{tmp_path}/deltas", f"{tmp_path}/quarantine", f"{tmp_path}/{checkpoint}",
+            available_now=True,
+        )])
+        assert [r.sales for r in read_delta_summary(spark, f"{tmp_path}/deltas").collect()] == [Decimal(5)]
+        bad = read_quarantine(spark, f"{tmp_path}/quarantine").orderBy("kafka_offset").collect()
+        assert [(r.kafka_offset, r.msg_value) for r in bad] == [(0, values[0]), (1, None)]
+        assert all(r.reject_reason for r in bad)
+
+
 def _ms(t):
     import datetime
 
