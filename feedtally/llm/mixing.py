@@ -65,6 +65,53 @@ def sampling_key(quality: Column, *identity: Column, seed: int = 42) -> Column:
     return -F.log(uniform) / quality
 
 
+def _cuts(rows: DataFrame, gaps: DataFrame, source: str, size: str) -> DataFrame:
+    """Where documents, taken in the order of their keys, don't fit in what their source still misses.
+
+    ``gaps`` has the words ``_gap`` to take from each source ``_of``. Each
+    round leaves out the documents larger than the gap and sums the others up
+    to the first that no longer fits. That one is the round's cut, and the
+    next round goes on behind it with the smaller gap, until all that are left
+    fit. Adds ``_cuts``, the place ``at`` of each cut and the ``gap`` of its
+    round; ``_gap`` becomes what was missing after the last cut.
+    """
+    none = F.array().cast("array<struct<gap:bigint,at:struct<_key:double,_row:bigint>>>")
+    state = gaps.withColumns({"_cuts": none, "_open": F.lit(True)})
+    ranges = Window.partitionBy("_of").orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("_of").orderBy("_key", "_row").rowsBetween(Window.unboundedPreceding, 0)
+    while True:
+        now = state.where("_open").select("_of", "_gap", F.get("_cuts", F.size("_cuts") - 1)["at"].alias("_last"))
+        left = (
+            rows.select(F.col(source).alias("_from"), F.col(size).alias("_size"), "_key", "_row", "_range")
+            .join(now, F.col("_from").eqNullSafe(F.col("_of")))
+            .where("_size > 0 AND _size <= _gap").where(F.col("_last").isNull() | (F.struct("_key", "_row") > F.col("_last")))
+        )
+        # The keys' ranges are summed first, so only the rows of the range with the cut are put in order.
+        cut_range = (
+            left.groupBy("_of", "_gap", "_range").agg(F.sum("_size").alias("_size"))
+            .withColumn("_sum", F.sum("_size").over(ranges)).where("_sum > _gap")
+            .groupBy("_of").agg(F.max(F.struct("_range", (F.col("_sum") - F.col("_size")).alias("before"))).alias("_cut"))
+            .select(F.col("_of").alias("_cut_of"), "_cut")
+        )
+        cut = (
+            left.join(cut_range, F.col("_of").eqNullSafe(F.col("_cut_of")) & (F.col("_range") == F.col("_cut._range")))
+            .withColumn("_sum", F.col("_cut.before") + F.sum("_size").over(within)).where("_sum > _gap")
+            .groupBy("_of").agg(F.min(F.struct("_key", "_row", (F.col("_sum") - F.col("_size")).alias("taken"))).alias("_first"))
+            .select(F.col("_of").alias("_cut_of"), "_first")
+        )
+        found = F.struct(F.col("_gap").alias("gap"), F.struct("_first._key", "_first._row").alias("at"))
+        state = stored(
+            state.join(cut, F.col("_of").eqNullSafe(F.col("_cut_of")), "left").select(
+                "_of", (F.col("_gap") - F.coalesce("_first.taken", F.lit(0))).alias("_gap"),
+                F.when(F.col("_first").isNotNull(), F.array_append("_cuts", found)).otherwise(F.col("_cuts")).alias("_cuts"),
+                F.col("_first").isNotNull().alias("_open"),
+            ),
+            "mixing-cuts",
+        )
+        if state.where("_open").isEmpty():
+            return state.drop("_open")
+
+
 def mixed(
     rows: DataFrame, identity: list[str], quality: Column | None = None, source: str = "source", size: str = "size",
     weights: tuple[float, ...] = WEIGHTS, most: int = MOST_EPOCHS,
@@ -76,9 +123,10 @@ def mixed(
     are drawn from them. Adds ``source_size``, ``target`` (its source's) and
     ``taken``: a multiple of ``size``, as documents are taken whole, at most
     ``most`` times. After the whole epochs, documents are taken in the order
-    of their keys while they fit, and a few smaller ones fill what is missing. ``quality`` is a positive
-    weight (null or none: 1). A null source is a source of its own, and a
-    repeated row is a document of its own. Columns of those names are replaced.
+    of their keys, and those that don't fit in what is still missing are
+    passed over; so in the end none is left that would fit. ``quality`` is a
+    positive weight (null or none: 1). A null source is a source of its own, and
+    a repeated row is a document of its own. Columns of those names are replaced.
     """
     quality = F.lit(1.0) if quality is None else F.coalesce(quality.cast("double"), F.lit(1.0))
     key = sampling_key(quality, *[F.col(c) for c in identity])
@@ -93,45 +141,11 @@ def mixed(
         .withColumnRenamed(source, "_source"),
         "mixing-targets",
     )
-
-    # The keys' ranges are summed one by one, so a source of any size is spread out.
-    within = Window.partitionBy(source, "_range").orderBy("_key", "_row").rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy("_of").orderBy(F.desc("_at")).rowsBetween(Window.unboundedPreceding, -1)
-    ranges = (
-        rows.groupBy(F.col(source).alias("_of"), F.col("_range").alias("_at")).agg(F.sum(size).alias("_size"))
-        .withColumn("_before", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
-        .join(targets, F.col("_source").eqNullSafe(F.col("_of")))
-        .drop("_source", "_size", "weight")
-    )
-    summed = (
-        rows.withColumn("_sum", F.sum(size).over(within))
-        .join(ranges, F.col(source).eqNullSafe(F.col("_of")) & (F.col("_range") == F.col("_at")))
-        .withColumn("_sum", F.col("_sum") + F.col("_before"))
-        .withColumn("_in", F.col("_sum") <= F.col("_rest"))
-    )
-    summed = stored(
-        summed.select(*kept, "source_size", "target", "_epochs", "_rest", "_sum", "_in", "_row"), "mixing-sums"
-    )
-    gaps = summed.groupBy(F.col(source).alias("_of")).agg(
-        (F.max("_rest") - F.coalesce(F.max(F.when(F.col("_in"), F.col("_sum"))), F.lit(0))).alias("_gap")
-    )
-    # A document of each size class that fits in what is missing; the largest are tried first.
-    fits = summed.where(~F.col("_in") & (F.col(size) > 0)).join(gaps, F.col(source).eqNullSafe(F.col("_of"))).where(F.col(size) <= F.col("_gap"))
-    tried = fits.groupBy("_of", "_gap", F.floor(F.log2(size) * 4)).agg(F.max(F.struct(F.col(size).alias("size"), "_row")).alias("_one"))
-    last = tried.groupBy("_of", "_gap").agg(F.sort_array(F.collect_list("_one"), asc=False).alias("_ones")).select(
-        F.explode(
-            F.aggregate(
-                "_ones",
-                F.struct(F.col("_gap").alias("gap"), F.array().cast("array<long>").alias("rows")),
-                lambda got, one: F.when(
-                    one["size"] <= got["gap"],
-                    F.struct((got["gap"] - one["size"]).alias("gap"), F.array_append(got["rows"], one["_row"]).alias("rows")),
-                ).otherwise(got),
-                lambda got: got["rows"],
-            )
-        ).alias("_last")
-    )
-    more = F.when(F.col("_in") | F.col("_last").isNotNull(), 1).otherwise(0)
-    return summed.join(last, F.col("_row") == F.col("_last"), "left").select(
-        *kept, "source_size", "target", ((F.col("_epochs") + more) * F.col(size)).alias("taken")
-    )
+    cuts = _cuts(rows, targets.select(F.col("_source").alias("_of"), F.col("_rest").alias("_gap")), source, size)
+    # The first cut at or behind a document tells how much was missing when its turn came.
+    place = F.struct("_key", "_row")
+    cut = F.get(F.filter("_cuts", lambda c: c["at"] >= place), 0)
+    fits = (F.col(size) <= F.coalesce(cut["gap"], F.col("_gap"))) & ~F.coalesce(cut["at"] == place, F.lit(False))
+    taken = (F.col("_epochs") + F.when(fits, 1).otherwise(0)) * F.col(size)
+    of_source = targets.join(cuts, F.col("_source").eqNullSafe(F.col("_of"))).select("_source", "source_size", "target", "_epochs", "_gap", "_cuts")
+    return rows.join(of_source, F.col(source).eqNullSafe(F.col("_source"))).select(*kept, "source_size", "target", taken.alias("taken"))

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from feedtally.llm import queries
+from feedtally.llm import mixing, queries
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LONG = 1 << 62
@@ -113,6 +113,20 @@ def test_mixing(spark, folder):
     assert Counter(map(tuple, again)) == Counter(map(tuple, rows))
 
 
+def test_mixing_leaves_out_only_what_does_not_fit(spark):
+    rng = random.Random(5)
+    rows = [(i, f"s{i % 5}", rng.randint(20, 900)) for i in range(10000)]
+    rows += [(20000 + i, f"s{i}", 1_000_000) for i in range(5)] + [(30000 + i, "small", 500) for i in range(6300)]
+    sizes = spark.createDataFrame(rows, "id long, source string, size long")
+    # The small source is taken three times, which leaves each of the others about a third of its words.
+    found = mixing.mixed(sizes, ["id"], weights=(1, 1, 1, 1, 1, 100)).collect()
+    assert len(found) == len(rows)
+    for source in {r["source"] for r in found}:
+        own = [r for r in found if r["source"] == source]
+        missing = round(own[0]["target"]) - sum(r["taken"] for r in own)
+        assert 0 <= missing < min((r["size"] for r in own if r["taken"] == 0), default=1)
+
+
 def test_sharding(spark, folder):
     rows = queries.sharded_documents(spark, folder).collect()
     want = Counter((d[0], len((d[1] or "").encode()) + 1, zlib.crc32((d[1] or "").encode())) for d in documents())
