@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 # Words in a k-mer, k-mers in a tuple, and the bits that number a text's tuples.
 WORDS, TUPLE, TUPLE_BITS = 2, 2, 6
 SPACE = " \t\n\x0b\f\r"
-# Texts whose words are longer than this on average are cut into pieces of this length instead.
-PIECE = 16
+# Words of more characters than this are cut into pieces, as scripts without spaces need it.
+LONGEST_WORD = 16
+# A piece ends behind one of these characters: punctuation, marks, some letters and digits, some ranges of Han and Hangul.
+ENDS = r"\p{P}\p{M}AEIOaeio048АЕИОаеиоاويのはをにがとでアイスルン" + "".join(rf"\x{{{i:X}E00}}-\x{{{i + 1:X}1FF}}" for i in range(3, 13))
+# Where none comes for long, it ends after 64 characters.
+PIECE = rf"[^{ENDS}]{{1,64}}+[{ENDS}]?|[{ENDS}]"
 # The low bits of a packed number, which hold a k-mer's place in the text.
 PLACE_BITS = 24
 PLACE = (1 << PLACE_BITS) - 1
@@ -42,11 +46,13 @@ def _starts(values: Column, part) -> Column:
 
 
 def _words(text: Column) -> Column:
+    """The words of ``text``, long ones in pieces; an edit changes only the pieces around it."""
     trimmed = F.btrim(text, F.lit(SPACE))
-    pieces = F.regexp_extract_all(trimmed, F.lit(rf"[^\x20\x09-\x0D]{{1,{PIECE}}}"), F.lit(0))
+    long = lambda word: F.length(word) > LONGEST_WORD
+    pieces = lambda word: F.when(long(word), F.regexp_extract_all(word, F.lit(PIECE), F.lit(0))).otherwise(F.array(word))
     split = _let(
         F.split(trimmed, r"[\x20\x09-\x0D]+"),
-        lambda words: F.when(F.length(trimmed) > (PIECE + 1) * F.size(words), pieces).otherwise(words),
+        lambda words: F.when(F.exists(words, long), F.flatten(F.transform(words, pieces))).otherwise(words),
     )
     return F.when(trimmed != "", split).otherwise(F.array().cast("array<string>"))
 
