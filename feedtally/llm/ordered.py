@@ -35,14 +35,17 @@ def _kmer(packed: Column) -> Column:
 
 
 def _tuple(packed: Column) -> Column:
-    """The tuple that a k-mer competes for, from the top bits of its hash."""
+    """The tuple that ranks a k-mer among its first, from the top bits of its hash."""
     return F.shiftrightunsigned(packed, 64 - TUPLE_BITS)
 
 
+def _places(values: Column) -> Column:
+    return F.when(F.size(values) > 0, F.sequence(F.lit(0), F.size(values) - 1)).otherwise(F.array().cast("array<int>"))
+
+
 def _starts(values: Column, part) -> Column:
     """Where ``part`` of the ordered ``values`` differs from that of the one before."""
-    places = F.when(F.size(values) > 0, F.sequence(F.lit(0), F.size(values) - 1)).otherwise(F.array().cast("array<int>"))
-    return F.filter(places, lambda i: (i == 0) | (part(F.get(values, i)) != part(F.get(values, i - 1))))
+    return F.filter(_places(values), lambda i: (i == 0) | (part(F.get(values, i)) != part(F.get(values, i - 1))))
 
 
 def _words(text: Column) -> Column:
@@ -87,13 +90,25 @@ def _smallest(ranked: Column, size: int) -> Column:
     return F.filter(ranked, lambda k, i: (i < size) | (_tuple(F.get(ranked, i - size)) != _tuple(k)))
 
 
+def _ranked_for(number: Column, ranked: Column, size: int) -> Column:
+    """The first ``size`` k-mers for tuple ``number``: its own by hash, then those of the other tuples in an order of its own.
+
+    An odd factor makes that order a permutation of all tuples. ``ranked`` has
+    the first ``size`` of each, and no others can be among the first here.
+    """
+    most = size << TUPLE_BITS
+    turn = lambda k: ((_tuple(k) - number) * (2 * number + 1)).bitwiseAND(F.lit((1 << TUPLE_BITS) - 1).cast("long"))
+    first = F.slice(F.sort_array(F.transform(ranked, lambda k, i: turn(k) * most + i)), 1, size)
+    return F.transform(first, lambda at: F.get(ranked, F.pmod(at, F.lit(most)).cast("int")))
+
+
 def fingerprint(text: Column, words: int = WORDS, size: int = TUPLE) -> Column:
-    """The fingerprint of a whole text: up to 64 tuples, each two hex digits for its number and eight for its hash.
+    """The fingerprint of a whole text: 64 tuples, each two hex digits for its number and eight for its hash.
 
-    Each occurrence-numbered k-mer has one hash, which tells for which tuple it
-    competes and how it ranks there. A text with few k-mers has fewer tuples,
-    and one without words (null or empty, too) has an empty fingerprint. A text
-    shorter than ``words`` is one k-mer.
+    Each tuple ranks all occurrence-numbered k-mers in a fixed order of its
+    own, which begins with those whose hash names the tuple. A text without
+    words (null or empty, too) has an empty fingerprint, and one shorter than
+    ``words`` is one k-mer.
     """
 
     def chosen(found: Column) -> Column:
@@ -105,14 +120,21 @@ def fingerprint(text: Column, words: int = WORDS, size: int = TUPLE) -> Column:
         return _let(F.sort_array(F.concat(firsts, repeats)), lambda both: _smallest(both, size))
 
     def tuples(ranked: Column) -> Column:
-        def one(s: Column) -> Column:
-            number = _tuple(F.get(ranked, s))
-            own = F.filter(F.slice(ranked, s + 1, size), lambda k: _tuple(k) == number)
+        def one(number: Column, own: Column) -> Column:
             in_order = F.sort_array(F.transform(own, lambda k: F.struct(k.bitwiseAND(PLACE).alias("at"), _kmer(k).alias("k"))))
             hashed = F.xxhash64(F.transform(in_order, lambda x: x["k"]))
             return F.concat(F.lpad(F.hex(number), 2, "0"), F.substring(F.lpad(F.hex(hashed), 16, "0"), 1, 8))
 
-        return F.transform(_starts(ranked, _tuple), one)
+        def both(full: Column) -> Column:
+            numbers = F.array(*[F.lit(t).cast("long") for t in range(1 << TUPLE_BITS)])
+            short = F.array_except(numbers, F.transform(full, lambda i: _tuple(F.get(ranked, i))))
+            return F.concat(
+                F.transform(full, lambda i: one(_tuple(F.get(ranked, i)), F.slice(ranked, i + 1, size))),
+                F.transform(short, lambda t: one(t, _ranked_for(t, ranked, size))),
+            )
+
+        full = F.filter(_places(ranked), lambda i: _tuple(F.get(ranked, i)) == _tuple(F.get(ranked, i + (size - 1))))
+        return F.when(F.size(ranked) > 0, F.sort_array(_let(full, both))).otherwise(F.array().cast("array<string>"))
 
     found = F.sort_array(_let(_words(F.coalesce(text, F.lit(""))), lambda parts: _kmers(parts, words)))
     return F.lower(F.array_join(_let(_let(found, chosen), tuples), ""))

@@ -26,3 +26,15 @@ def test_texts_without_spaces_stay_alike(spark, first, last):
     assert one_more > 0.9
     assert half_replaced > 0.1
     assert other == 0
+
+
+def test_moved_sentences_make_short_texts_unlike(spark):
+    pairs = []
+    for seed in range(20):
+        rng = random.Random(seed)
+        sentences = [" ".join(f"w{rng.randint(0, 10**9)}" for _ in range(10)) for _ in range(4 if seed % 2 else 8)]
+        pairs.append((" ".join(sentences), " ".join(reversed(sentences))))
+    found = alike(spark, pairs)
+    assert sum(found[1::2]) / 10 < 0.3
+    assert sum(found[::2]) / 10 < 0.15
+    assert alike(spark, [("one two three", "one two three"), ("one", "two"), ("", " "), ("", "one")]) == [1, 0, 1, 0]
