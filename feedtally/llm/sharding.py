@@ -2,8 +2,8 @@
 
 Longest-processing-time scheduling: bundles, the largest first, each go to
 the shard with the least in it. The groups that must stay together are as many
-as there are texts, so they are first gathered by hash into a fixed number of
-bundles; the schedule then needs the same memory for any corpus.
+as there are texts, so all but the large ones are first gathered by hash into a
+fixed number of bundles; the schedule then needs the same memory for any corpus.
 """
 
 from __future__ import annotations
@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from feedtally.llm.tables import numbered, stored
 
-# Bundles of groups that the schedule deals out.
+# Bundles of groups that the schedule deals out; a group with more than a bundle's even share is dealt by itself.
 BUNDLES = 1 << 14
 
 
-def longest_first(sizes: dict[int, int], shards: int) -> dict[int, int]:
+def longest_first(sizes: dict[tuple[bool, int], int], shards: int) -> dict[tuple[bool, int], int]:
     """The shard of each key of ``sizes``: the largest first, each to the least-loaded shard."""
     heap = [(0, s) for s in range(shards)]
     dealt = {}
@@ -35,12 +35,19 @@ def sharded(rows: DataFrame, group: Column, size: Column, shards: int, bundles:
 
     Rows of equal ``group`` (nulls too) share a shard, and the shards' sums
     of ``size`` are as near to equal as the largest groups let them be. Only
-    the bundles' sizes reach the driver. Columns of those names are replaced.
+    the sizes of bundles and large groups reach the driver. Columns of those names are replaced.
     """
-    bundle = F.pmod(F.xxhash64(group), F.lit(bundles))
-    rows = stored(rows.withColumns({"_bundle": bundle, "_size": size.cast("long")}).drop("shard", "slot"), "sharding", row="_row")
-    sizes = {r[0]: r[1] for r in rows.groupBy("_bundle").agg(F.sum("_size")).collect()}
-    dealt = rows.sparkSession.createDataFrame(list(longest_first(sizes, shards).items()), "_bundle long, shard int")
-    # One row for each bundle.
-    rows = rows.join(F.broadcast(dealt), "_bundle").drop("_bundle", "_size")
+    rows = stored(rows.withColumns({"_group": F.xxhash64(group), "_size": size.cast("long")}).drop("shard", "slot"), "sharding", row="_row")
+    bundle = F.pmod("_group", F.lit(bundles))
+    share = (rows.agg(F.sum("_size")).first()[0] or 0) / bundles
+    large = F.col("_size") > F.lit(share)
+    # Fewer groups than there are bundles can be large.
+    groups = rows.groupBy("_group").agg(F.sum("_size").alias("_size"))
+    units = groups.groupBy(large.alias("alone"), F.when(large, F.col("_group")).otherwise(bundle).alias("unit")).agg(F.sum("_size"))
+    dealt = longest_first({(r[0], r[1]): r[2] for r in units.collect()}, shards)
+    table = lambda alone, key, shard: F.broadcast(
+        rows.sparkSession.createDataFrame([(u, s) for (a, u), s in dealt.items() if a == alone], f"{key} long, {shard} int")
+    )
+    rows = rows.withColumn("_bundle", bundle).join(table(True, "_group", "_alone"), "_group", "left").join(table(False, "_bundle", "_bundled"), "_bundle", "left")
+    rows = rows.withColumn("shard", F.coalesce("_alone", "_bundled")).drop("_group", "_bundle", "_size", "_alone", "_bundled")
     return numbered(rows, ["shard"], "_row", "slot").drop("_row")

@@ -12,8 +12,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from feedtally.llm import mixing, queries
+from feedtally.llm import mixing, queries, sharding
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LONG = 1 << 62
@@ -140,6 +141,15 @@ def test_sharding(spark, folder):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_sharding_parts_large_groups(spark):
+    rows = [(f"large {i}", 10) for i in range(8) for _ in range(10)] + [(f"small {i}", 1) for i in range(64)]
+    dealt = sharding.sharded(spark.createDataFrame(rows, "name string, size long"), F.col("name"), F.col("size"), 8, bundles=16).collect()
+    assert Counter((r["name"], r["size"]) for r in dealt) == Counter(rows)
+    shards = {(r["name"], r["shard"]) for r in dealt}
+    assert len(shards) == 72
+    assert len({s for name, s in shards if name.startswith("large")}) == 8
+
+
 def simhash(text: str | None) -> int:
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     if not words:
