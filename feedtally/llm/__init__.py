@@ -13,6 +13,9 @@ them to the tables of a folder.
 * ``ordered``    - order-sensitive text fingerprints.
 * ``repeats``    - long passages that occur more than once.
 * ``urls``       - host and path rules for page URLs.
+* ``merges``     - byte-pair encoding by checked guesses, and decoding.
+* ``periods``    - stretches of text that repeat with a period.
+* ``filters``    - what quality filters remove under every order.
 * ``tables``     - stored intermediate tables, distributed numbering and
   connected components, shared by the operators.
 """

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtally.llm import language, mixing, packing, repeats, sharding, simhash, urls, vectors, warc
+from feedtally.llm import filters, language, merges, mixing, packing, repeats, sharding, simhash, urls, vectors, warc
 from feedtally.llm.tables import stored
 from feedtally.sources.feeds import read_table
 
@@ -112,3 +112,27 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Hashes of every document's token ids under the vocabulary with word ends, and of the text that they give."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = merges.encoded(docs, merges.read_vocabulary(), read_back=True)
+    return found.select(
+        "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language's documents, alone and behind one another."""
+    docs = filters.text_failures(read_table(spark, folder, "documents").select(
+        "doc_id", F.coalesce("lang", F.lit("")).alias("part"), F.coalesce("text", F.lit("")).alias("text")
+    ))
+    # Only the text's hash is needed to find its copies.
+    docs = docs.withColumn("text", F.sha2(F.col("text").cast("binary"), 256))
+    marks = read_table(spark, folder, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")
+    )
+    marked = docs.join(marks, "doc_id", "left").fillna(False, ["good", "toxic"])
+    return filters.interactions(filters.outcome_counts(marked, "part", "text", "doc_id"), "part")
