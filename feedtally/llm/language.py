@@ -19,22 +19,43 @@ BUCKETS = 1 << 14
 UNKNOWN = "und"
 # N-grams that are hashed at a time, however long a text is.
 STRETCH = 1 << 20
+# Texts that are counted at a time.
+TOGETHER = 64
 LETTER = r"\p{L}"
 
 
-def gram_counts(text: str) -> np.ndarray:
-    """How often each bucket's n-grams occur in ``text``, in lower case."""
-    codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint32)
-    counts = np.zeros(BUCKETS, np.int64)
+def gram_counts(texts: list[str], owner: np.ndarray, owners: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How often each bucket's n-grams occur in the lower-cased ``texts`` of each owner, where they do.
+
+    Returns owners (numbers below ``owners``), buckets and counts, ordered by owner.
+    """
+    lowered = [t.lower() for t in texts]
+    sizes = np.array([len(t) for t in lowered])
+    codes = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint32)
+    ends = np.repeat(np.cumsum(sizes), sizes)
+    cells = np.repeat(owner * BUCKETS, sizes)
+    counts = np.zeros(owners * BUCKETS, np.int64)
     for at in range(0, len(codes), STRETCH):
         part = codes[at : at + STRETCH + max(GRAMS) - 1]
-        hashed = np.zeros(len(part), np.uint32)
+        hashed, hits = np.zeros(len(part), np.uint32), []
         for n in range(1, max(GRAMS) + 1):
             hashed = hashed[: len(part) - n + 1] * np.uint32(0x9E3779B1) + part[n - 1 :] + np.uint32(n)
             if n in GRAMS:
                 mixed = hashed[:STRETCH]
-                counts += np.bincount((mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x85EBCA77) >> np.uint32(18), minlength=BUCKETS)
-    return counts
+                mixed = (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x85EBCA77) >> np.uint32(18)
+                # Grams that would reach into the next text don't count.
+                whole = np.arange(at + n, at + n + len(mixed)) <= ends[at : at + len(mixed)]
+                hits.append((cells[at : at + len(mixed)] + mixed)[whole])
+        counts += np.bincount(np.concatenate(hits), minlength=len(counts))
+    found = np.flatnonzero(counts)
+    return found // BUCKETS, found % BUCKETS, counts[found]
+
+
+def groups(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of a few texts each, so that their dense counts fit in a few megabytes."""
+    for part in slices(batches, text, STRETCH):
+        for at in range(0, len(part), TOGETHER):
+            yield part.slice(at, TOGETHER)
 
 
 @dataclass(frozen=True)
@@ -55,12 +76,15 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", smoothing: floa
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
-        for part in slices(batches, "t"):
-            for t, k in zip(part.column("t").to_pylist(), part.column("k").to_pylist(), strict=True):
+        for part in groups(batches, "t"):
+            names = part.column("k").dictionary_encode()
+            owner = names.indices.to_numpy()
+            of, bucket, n = gram_counts(part.column("t").to_pylist(), owner, len(names.dictionary))
+            for i, k in enumerate(names.dictionary.to_pylist()):
                 if k not in sums:
                     sums[k] = np.zeros(BUCKETS + 1, np.int64)
-                sums[k][:-1] += gram_counts(t)
-                sums[k][-1] += 1
+                sums[k][bucket[of == i]] += n[of == i]
+                sums[k][-1] += (owner == i).sum()
         columns = [(k, i, int(v[i])) for k, v in sums.items() for i in np.flatnonzero(v)]
         if columns:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*columns, strict=True)], names=["k", "i", "n"])
@@ -89,18 +113,21 @@ def identified(docs: DataFrame, model: LanguageModel, text: str = "text") -> Dat
         model = shared.value
         for batch in batches:
             names, scores = [], []
-            for part in slices(iter([batch]), "_text"):
-                counts = [gram_counts(t) if t else None for t in part.column("_text").to_pylist()]
-                for row in counts:
-                    if row is None or not model.languages:
-                        names.append(UNKNOWN)
-                        scores.append(0.0)
-                        continue
-                    at = np.flatnonzero(row)
-                    fit = model.prior + row[at] @ model.grams[at]
-                    best = int(fit.argmax())
-                    names.append(model.languages[best])
-                    scores.append(float(1 / np.exp(fit - fit[best]).sum()))
+            for part in groups(iter([batch]), "_text"):
+                texts = part.column("_text")
+                known = texts.is_valid().to_numpy(zero_copy_only=False) & bool(model.languages)
+                if not known.any():
+                    names += [UNKNOWN] * len(part)
+                    scores += [0.0] * len(part)
+                    continue
+                of, bucket, n = gram_counts(texts.filter(pa.array(known)).to_pylist(), np.arange(known.sum()), known.sum())
+                # One row for each text and bucket that occurs in it, summed over the text's rows.
+                fit = model.prior + np.add.reduceat(model.grams[bucket] * n[:, None], np.flatnonzero(np.diff(of, prepend=-1)))
+                best = fit.argmax(axis=1)
+                sure = 1 / np.exp(fit - fit.max(axis=1, keepdims=True)).sum(axis=1)
+                place = np.cumsum(known) - 1
+                names += [model.languages[best[i]] if k else UNKNOWN for i, k in zip(place, known, strict=True)]
+                scores += np.where(known, sure[place], 0.0).tolist()
             kept = batch.drop_columns(["_text"])
             yield pa.RecordBatch.from_arrays(
                 [*kept.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())],

@@ -12,7 +12,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,9 @@ END_OF_TEXT = 2
 # How byte-level BPE vocabularies of this family cut text before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# White space that the pattern can't take in one piece.
+LONG_SPACE = re.compile(r"\s{10000}")
+
 # Nothing, or white space at the end.
 SPACE_END = r"^\z|[\s\p{Z}\x{1c}-\x{1f}\x{85}\x{0b}]\z"
 
@@ -44,12 +47,13 @@ class WordEncoder:
 
     Merges never cross the start of a word, so each distinct word of a batch
     is encoded once. Texts in which a space follows other white space, or that
-    hold a special token, are encoded whole.
+    hold a special token or very long white space, are encoded whole.
     """
 
     def __init__(self, vocabulary: str):
         import tiktoken
 
+        self.vocabulary = vocabulary
         spec, symbols = json.loads(vocabulary), byte_symbols()
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {bytes(symbols[c] for c in k): v for k, v in spec["model"]["vocab"].items() if k not in special}
@@ -59,6 +63,19 @@ class WordEncoder:
         for token, rank in ranks.items():
             self.widths[rank] = len(token)
 
+    @cached_property
+    def library(self):
+        """The vocabulary in the library that defines it: slower, but no text is too much for it."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self.vocabulary)
+
+    def whole_ids(self, text: str) -> np.ndarray:
+        """The ids of ``text``, special tokens and any white space included."""
+        if LONG_SPACE.search(text):
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(self.bpe.encode(text, allowed_special="all"), np.uint32)
+
     def word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``words``, each encoded as after a space, and where each word's begin."""
         if not len(words):
@@ -72,7 +89,9 @@ class WordEncoder:
         split = pc.split_pattern(texts, " ")
         bounds = split.offsets.to_numpy()
         coded = split.flatten().dictionary_encode()
-        loose = pc.match_substring_regex(coded.dictionary, SPACE_END).to_numpy(zero_copy_only=False)
+        loose = pc.match_substring_regex(coded.dictionary, SPACE_END).to_numpy(zero_copy_only=False).copy()
+        for i in np.flatnonzero(pc.binary_length(coded.dictionary).to_numpy() >= 10_000):
+            loose[i] |= bool(LONG_SPACE.search(coded.dictionary[i].as_py()))
         ids, starts = self.word_ids(coded.dictionary.filter(pa.array(~loose)))
         place = np.where(loose, -1, np.cumsum(~loose) - 1)[coded.indices.to_numpy()]
         special = pc.match_substring_regex(texts, self.special).to_numpy(zero_copy_only=False)
@@ -80,9 +99,9 @@ class WordEncoder:
         for i, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
             at = place[a + 1 : b]
             if special[i] or (b - a > 1 and min(place[a], at.min()) < 0):
-                out.append(np.array(self.bpe.encode(texts[i].as_py(), allowed_special="all"), np.uint32))
+                out.append(self.whole_ids(texts[i].as_py()))
                 continue
-            first = np.array(self.bpe.encode_ordinary(coded.dictionary[coded.indices[a].as_py()].as_py()), np.uint32)
+            first = self.whole_ids(coded.dictionary[coded.indices[a].as_py()].as_py())
             begin, n = starts[at], starts[at + 1] - starts[at]
             take = np.arange(n.sum()) + np.repeat(begin - (np.cumsum(n) - n), n)
             out.append(np.concatenate([first, ids[take]]))

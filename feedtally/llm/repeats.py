@@ -253,7 +253,23 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
     return whole.union(dealt.mapInArrow(compare, "doc long, hash long, start long, end long"))
 
 
-def without_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
+def whole_characters(text: bytes, cuts: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """``cuts`` narrowed to the whole characters of the UTF-8 ``text`` inside them."""
+    inside = lambda at: at < len(text) and text[at] & 0xC0 == 0x80
+    narrowed = []
+    for a, b in cuts:
+        while inside(a):
+            a += 1
+        while inside(b):
+            b -= 1
+        if a < b:
+            narrowed.append((a, b))
+    return narrowed
+
+
+def without_repeats(
+    docs: DataFrame, doc: str = "doc_id", text: str = "text", length: int = LENGTH, characters: bool = False
+) -> DataFrame:
     """``docs`` with the repeated bytes of their texts removed.
 
     A byte goes when a string of ``length`` bytes that covers it also starts
@@ -261,7 +277,8 @@ def without_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text", le
     passage go. Adds ``kept``, the UTF-8 bytes that are left (they may begin or
     end inside a character), ``n_bytes`` and ``removed``, the ordered spans
     ``(start, end)`` that were cut out. Null texts are empty. Columns of those
-    names are replaced.
+    names are replaced. With ``characters``, cuts leave out the characters
+    that they hold only a part of, so ``kept`` is valid text.
     """
     kept = docs.drop("kept", "n_bytes", "removed")
     data = F.coalesce(F.col(text), F.lit("")).cast("binary")
@@ -279,6 +296,7 @@ def without_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text", le
             left, gone = [], []
             for t, found in zip(part.column("_data").to_pylist(), part.column("_spans").to_pylist(), strict=True):
                 cuts = merged([(s["start"], s["end"]) for s in found or []])
+                cuts = whole_characters(t, cuts) if characters else cuts
                 edges = [0, *(x for c in cuts for x in c), len(t)]
                 left.append(b"".join(t[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
                 gone.append([{"start": a, "end": b} for a, b in cuts])

@@ -189,7 +189,9 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                 yield batch(rows)
 
     schema = "page_id long, uri string, record_type string, digest string, refers_to long, payload_bytes long, payload binary"
-    return archives.select("path").repartition("path").mapInArrow(read, schema)
+    paths = archives.select("path")
+    # Spark merges small partitions, and names are small, unless their number is given.
+    return paths.repartitionByRange(max(1, paths.count()), "path").mapInArrow(read, schema)
 
 
 def with_sizes(records: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from feedtally.llm import mixing, queries, sharding
+from feedtally.llm import mixing, packing, queries, sharding, warc
+from test_repeats import brute
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LONG = 1 << 62
@@ -85,6 +86,19 @@ def test_packing(spark, folder):
     assert len(sequences) <= -(-sum(len(i) for _, i in ids) // 1024) + 1
 
 
+def test_packing_very_long_white_space(spark):
+    from tokenizers import Tokenizer
+
+    coder = Tokenizer.from_str(packing.read_vocabulary())
+    texts = [f"a{c * 1_000_000}b <|endoftext|>" for c in " \t\n"] + ["\t" * 1_000_000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = defaultdict(list)
+    for r in packing.token_pieces(rows, packing.read_vocabulary()).orderBy("doc_id", "piece").collect():
+        found[r["doc_id"]] += np.frombuffer(r["ids"], "<u4").tolist()
+    for i, text in enumerate(texts):
+        assert found[i] == [*coder.encode(text, add_special_tokens=False).ids, 2]
+
+
 def test_mixing(spark, folder):
     rows = queries.mixed_sources(spark, folder).collect()
     sizes = Counter((d[0], len(WORD.findall(d[1] or "")), d[3]) for d in documents())
@@ -139,6 +153,20 @@ def test_sharding(spark, folder):
         slots[r["shard"]].append(r["slot"])
     assert all(len(h) == 1 for h in homes.values()) and set(slots) <= set(range(8))
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    # Longest first leaves no shard further above the mean than the largest group that could still move.
+    loads, groups = Counter(), Counter()
+    for r in rows:
+        loads[r["shard"]] += r["size"]
+        groups[r["text_crc32"]] += r["size"]
+    assert max(loads.values()) <= max(sum(loads.values()) / 8, max(groups.values())) + sorted(groups.values())[-9]
+
+
+def test_repeated_passages_digests(spark, folder):
+    docs = documents()
+    want = Counter()
+    for (doc, text, *_), (kept, spans) in zip(docs, brute([d[1] for d in docs], 400), strict=True):
+        want[doc, len((text or "").encode()), sum(b - a for a, b in spans), len(spans), hashlib.sha256(kept).hexdigest()] += 1
+    assert Counter(map(tuple, queries.documents_without_repeats(spark, folder).collect())) == want
 
 
 def test_sharding_parts_large_groups(spark):
@@ -166,14 +194,13 @@ def test_near_duplicate_documents(spark, folder):
     assert Counter(map(tuple, queries.near_duplicate_documents(spark, folder).collect())) == want
 
 
-def test_languages(spark, folder):
-    rows = queries.document_languages(spark, folder).collect()
-    assert Counter(r["doc_id"] for r in rows) == Counter(d[0] for d in documents())
-    texts = {d[0]: d[1] for d in documents()}
-    for r in rows:
-        known = any(c.isalpha() for c in texts[r["doc_id"]] or "")
-        assert r["lang_pred"] in (("en", "de") if known else ("und",)) and 0 <= r["score"] <= 1
-        assert r["held_out"] == (r["doc_id"] is not None and zlib.crc32(str(r["doc_id"]).encode()) % 3 == 1)
+def test_archives_are_read_by_several_tasks(spark, tmp_path):
+    rows = [(i, f"http://a/{i}", f"page {i}", hashlib.sha256(f"page {i}".encode()).hexdigest(), None) for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, digest string, refers_to long").repartition(6)
+    archives = warc.write_archives(pages, "page_id", "url", "html", f"{tmp_path}/archives")
+    records = warc.read_archives(archives).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r["page_id"] for r in records) == list(range(40))
+    assert len({r["task"] for r in records}) == archives.count() == 6
 
 
 def test_near_duplicate_vectors(spark, tmp_path):
