@@ -16,36 +16,51 @@ from feedtally.llm.tables import stored
 from feedtally.sources.feeds import read_table
 
 
+def renamed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a prefix before every column, which no operator's own columns have."""
+    return docs.withColumnsRenamed({c: f"doc_{c}" for c in docs.columns})
+
+
+def restored(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` out of what an operator made of :func:`renamed` ones."""
+    return found.select(*[F.col(f"doc_{c}").alias(c) for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents without any letter and those that fit no one language better than all others together."""
-    found = language.identified(docs.withColumnsRenamed({c: f"doc_{c}" for c in docs.columns}), language.fit(docs), "doc_text")
-    kept = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") > 0.5))
-    return kept.select(*[F.col(f"doc_{c}").alias(c) for c in docs.columns])
+    found = language.identified(renamed(docs), language.fit(docs), "doc_text")
+    return restored(found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") > 0.5)), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group of near duplicates, and one row of those that repeat."""
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    found = simhash.near_duplicates(keyed, "_key")
-    kept = found.where("_key = component_id").select("_key").distinct()
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    rows = stored(renamed(docs), "numbered-documents", row="row")
+    found = simhash.near_duplicates(rows, "row", "doc_text")
+    return restored(rows.join(found.where("row = component_id").select("row"), "row", "left_semi"), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cuts strings of 400 bytes that occur elsewhere out of the texts; characters cut in half go too."""
-    found = repeats.without_repeats(docs)
-    left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    found = found.withColumn("text", F.when(F.size("removed") > 0, left).otherwise(F.col("text")))
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Cuts strings of 400 bytes that occur elsewhere out of the texts, but for characters that they hold a part of."""
+    found = repeats.without_repeats(renamed(docs), "doc_doc_id", "doc_text", characters=True)
+    cut = F.size("removed") > 0
+    found = found.withColumn("doc_text", F.when(cut, F.col("kept").cast("string")).otherwise(F.col("doc_text")))
+    return restored(found.withColumn("doc_n_chars", F.length("doc_text").cast("long")), docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Takes each document as often as the mix of sources needs it: from not at all to three times."""
+    """Takes each document as often as the mix of sources needs it: from not at all to three times.
+
+    Documents without a word add nothing to a mix and go.
+    """
     sizes = queries.document_sizes(docs, read_table(spark, folder, "labels"))
-    mix = mixing.mixed(sizes, ["doc_id", "text_hash"], F.col("quality")).where("taken > 0")
-    times = mix.groupBy(F.xxhash64("doc_id", "text_hash").alias("_key")).agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("_times"))
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", F.xxhash64("text")))
-    return keyed.join(times, "_key").withColumn("_nth", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
+    taken = mixing.mixed(sizes, ["doc_id", "text_hash"], F.col("quality")).where("taken > 0")
+    # Ids may be missing, and a join needs a value.
+    key = {"_id": F.coalesce("doc_id", F.lit(-1)), "_none": F.col("doc_id").isNull()}
+    times = taken.withColumns(key).groupBy("_id", "_none", F.col("text_hash").alias("_hash")).agg(
+        F.max(F.col("taken") / F.col("size")).cast("int").alias("_times")
+    )
+    keyed = docs.withColumns({**key, "_hash": F.xxhash64("text")})
+    return keyed.join(times, [*key, "_hash"]).withColumn("_nth", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
