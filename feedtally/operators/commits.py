@@ -148,7 +148,7 @@ def backlog(rows: DataFrame, resume: DataFrame) -> DataFrame:
 
 
 def preview(rows: DataFrame, n: int = 10) -> DataFrame:
-    """The first ``n`` distinct positions of each batch, by partition then offset.
+    """The first ``n`` distinct positions of each batch, by partition then offset, numbered by ``position``.
 
     ``dense_rank() <= n`` lets Spark keep a partial top ``n`` per batch in
     every task before the shuffle, so a large batch never meets in one task.
@@ -158,5 +158,5 @@ def preview(rows: DataFrame, n: int = 10) -> DataFrame:
     top = rows.withColumn("position", F.dense_rank().over(w)).where(F.col("position") <= n)
     return top.dropDuplicates(["query_name", "batch_id", "kafka_partition", "kafka_offset"]).select(
         "query_name", "batch_id", F.col("position").cast("int").alias("position"),
-        "kafka_partition", "kafka_offset", "msg_value",
+        "kafka_partition", "kafka_offset",
     )

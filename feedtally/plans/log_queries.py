@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtally.functions.time import MS_PER_DAY, MS_PER_HOUR, hour_label, hour_start
 from feedtally.operators import commits as C
-from feedtally.operators import hourly, records
-from feedtally.operators.merge import apply_deltas
+from feedtally.operators import hourly
 from feedtally.plans import parsed
-from feedtally.sources import feeds
+from feedtally.sources import feeds, storage
 from feedtally.sources.feeds import read_feed, read_table
 from feedtally.sources.summary import MEASURES, read_summary
+from feedtally.sources.summary_table import SummaryTable
+from feedtally.streaming.restart import Restart
+from feedtally.streaming.summary_jobs import fold_deltas
+from feedtally.streaming.workspace import run_folder
 
 COMMITS_TABLE = "batch_commits"
 
@@ -114,8 +119,12 @@ def batch_commit_latency(spark: SparkSession, root: str) -> DataFrame:
 def batch_preview(spark: SparkSession, root: str) -> DataFrame:
     """The first ten raw values of every committed micro-batch, malformed ones included."""
     ranges = C.committed_ranges(read_commits(spark, root))
-    rows = C.in_ranges(_job_rows(spark, root, cols=["kafka_partition", "kafka_offset", "msg_value"]), ranges)
-    return C.preview(rows, 10)
+    first = C.preview(C.in_ranges(_job_rows(spark, root, cols=["kafka_partition", "kafka_offset"]), ranges), 10)
+    # Only now are texts read, for ten records a batch; copies of a record are equal.
+    values = _job_rows(spark, root, cols=["kafka_partition", "kafka_offset", "msg_value"])
+    position = ["query_name", "kafka_partition", "kafka_offset"]
+    shown = values.join(first, position).dropDuplicates([*position, "batch_id"])
+    return shown.select("query_name", "batch_id", "position", "kafka_partition", "kafka_offset", "msg_value")
 
 
 def commit_replays(spark: SparkSession, root: str) -> DataFrame:
@@ -146,32 +155,41 @@ def uncommitted_backlog(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def summary_restart_resume(spark: SparkSession, root: str) -> DataFrame:
-    """The stored summary plus what the four summary jobs add when restarted after their last commits."""
-    rows = _job_rows(spark, root, feeds.SUMMARY_FEEDS, cols=["kafka_partition", "kafka_offset"])
-    resume = C.resume_offsets(
-        read_commits(spark, root).where(F.col("query_name").isin([f.job for f in feeds.SUMMARY_FEEDS])),
-        C.first_captured_offsets(rows),
-    )
+def restarted(spark: SparkSession, root: str, name: str, jobs: Sequence[feeds.Feed]) -> Restart:
+    """``jobs`` restarted over the captured feeds, with the stored summary as their table."""
+    run = run_folder(spark, name)
+    table = SummaryTable(spark, run.output("summary"))
+    table.replace(lambda _: read_summary(spark, root))
+    restart = Restart(spark, run.path, read_commits(spark, root), lambda feed: read_feed(spark, root, feed), table)
+    restart.catch_up(jobs)
+    return restart
 
-    def waiting(feed: feeds.Feed) -> DataFrame:
-        # Only what was never committed is parsed.
-        return C.backlog(C.tag_job(read_feed(spark, root, feed), feed), resume)
 
-    todo = hourly.summary_contributions(
-        us=records.parse_us_sales(waiting(feeds.US_SALES)), eu=records.parse_eu_sales(waiting(feeds.EU_SALES)),
-        clicks=records.parse_clicks(waiting(feeds.WEB_CLICKS)), tweets=records.parse_tweets(waiting(feeds.TWEETS)),
-    )
-    return apply_deltas(read_summary(spark, root), hourly.by_hour(todo, hourly.sum_measures()))
+def restart_progress_log(spark: SparkSession, root: str) -> DataFrame:
+    """The progress log after all five jobs have been restarted and have caught up."""
+    return restarted(spark, root, "restart_progress_log", feeds.ALL_FEEDS).full_log()
+
+
+def summary_restart_resume(spark: SparkSession, root: str) -> DataFrame:
+    """The stored summary after the four summary jobs have been restarted and have added what was waiting."""
+    return restarted(spark, root, "summary_restart_resume", feeds.SUMMARY_FEEDS).table.read()
 
 
 def store_archive_restart_resume(spark: SparkSession, root: str) -> DataFrame:
-    """The store records a restarted archive job appends: those after each partition's last commit."""
-    rows = C.tag_job(read_feed(spark, root, feeds.STORES), feeds.STORES)
-    resume = C.resume_offsets(
-        read_commits(spark, root).where(F.col("query_name") == feeds.STORES.job), C.first_captured_offsets(rows)
-    )
-    return C.backlog(rows, resume).select("topic", "kafka_partition", "kafka_offset", "kafka_ts", "msg_value")
+    """The store records that the restarted archive job has appended: those after each partition's last commit."""
+    return restarted(spark, root, "store_archive_restart_resume", [feeds.STORES]).archived()
+
+
+def summary_delta_fold(spark: SparkSession, root: str) -> DataFrame:
+    """The stored summary after the deltas of all committed batches were folded into it and removed."""
+    run = run_folder(spark, "summary_delta_fold")
+    table = SummaryTable(spark, run.output("summary"))
+    table.replace(lambda _: read_summary(spark, root))
+    deltas = run.output("deltas")
+    per_batch_deltas(spark, root).withColumnRenamed("query_name", "job").write.parquet(deltas)
+    fold_deltas(table, spark.read.parquet(deltas))
+    storage.remove(spark, deltas)
+    return table.read()
 
 
 # Reference SQL (DuckDB, over the tables as views named after them) stating

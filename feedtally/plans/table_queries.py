@@ -9,7 +9,8 @@ from feedtally.functions.numbers import TOTAL_TYPE
 from feedtally.operators import hourly, merge
 from feedtally.plans import parsed
 from feedtally.plans.summary_queries import combined_hourly_sales, exec_summary_batch
-from feedtally.sources.summary import read_table, write_summary_version
+from feedtally.sources.feeds import read_table
+from feedtally.sources.summary_table import SummaryTable
 from feedtally.streaming.workspace import run_folder
 
 SUMMARY = "exec_summary"
@@ -56,17 +57,15 @@ def summary_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def summary_hour_range_rebuild(
     spark: SparkSession, root: str, from_hour: str = REBUILD_FROM, to_hour: str = REBUILD_TO
 ) -> DataFrame:
-    """The stored summary with hours in ``[from_hour, to_hour)`` recomputed from the feeds.
+    """The stored summary after its hours in ``[from_hour, to_hour)`` were recomputed from the feeds.
 
-    The repaired table is written as a new version in a run folder and read
-    back; the stored table is left as it is, so a failed run changes nothing.
-    A deployment then publishes the version with
-    :func:`feedtally.sources.summary.publish_summary_version`.
+    The table changes in one step: a run that fails leaves it as it was.
     """
-    repaired = merge.replace_hour_range(_stored(spark, root), exec_summary_batch(spark, root), from_hour, to_hour)
-    folder = run_folder(spark, "summary_hour_range_rebuild").output("summary")
-    write_summary_version(repaired, folder)
-    return spark.read.parquet(folder)
+    table = SummaryTable(spark, run_folder(spark, "summary_hour_range_rebuild").output("summary"))
+    table.replace(lambda _: _stored(spark, root))
+    computed = exec_summary_batch(spark, root)
+    table.replace(lambda stored: merge.replace_hour_range(stored, computed, from_hour, to_hour))
+    return table.read()
 
 
 def sales_hour_map(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedtally.sources import storage
+
 FEED_SCHEMA = T.StructType(
     [
         T.StructField("kafka_offset", T.LongType()),
@@ -73,12 +75,6 @@ def read_all_feeds(spark: SparkSession, root: str, feeds=ALL_FEEDS) -> DataFrame
     return out
 
 
-def _is_single_file(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` names one Parquet file rather than a folder of them."""
-    files = spark.read.schema(FEED_SCHEMA).parquet(path).inputFiles()
-    return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
-
-
 def read_feed_stream(
     spark: SparkSession, root: str, feed: Feed, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -91,7 +87,7 @@ def read_feed_stream(
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if not _is_single_file(spark, path):
+    if not storage.is_file(spark, path):
         return reader.parquet(path)
     parent, name = path.rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(parent)

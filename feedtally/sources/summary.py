@@ -48,25 +48,3 @@ def read_summary_jdbc(
 
 def empty_summary(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], SUMMARY_SCHEMA)
-
-
-def write_summary_version(summary: DataFrame, folder: str) -> None:
-    """Writes a complete summary table into the new folder ``folder``.
-
-    The stored table is never changed in place: a new version is written
-    beside it and fails if ``folder`` already exists.  Spark's commit
-    protocol makes the files visible only when the whole write succeeds, so
-    a job that fails midway leaves no version behind and the stored table
-    as it was.  The summary is small (one row per hour), so one file is
-    written.
-    """
-    conform(summary).repartition(1).write.mode("errorifexists").parquet(folder)
-
-
-def publish_summary_version(spark: SparkSession, table: str, folder: str) -> None:
-    """Points catalog table ``table`` at the summary version in ``folder``.
-
-    Changing a table's location is a single catalog update, so readers see
-    either the old version or the new one, never a mix.
-    """
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")

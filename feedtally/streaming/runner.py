@@ -9,25 +9,22 @@ sink in this package overwrites the output of that batch id.
 
 from __future__ import annotations
 
-import logging
+import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-log = logging.getLogger(__name__)
-
 Transform = Callable[[DataFrame], DataFrame]
 Save = Callable[[DataFrame, int], None]
 
 PREVIEW_ROWS = 10
 
 
-def log_preview(batch: DataFrame, batch_id: int, rows: int = PREVIEW_ROWS) -> None:
-    """Logs the first ``rows`` rows of a batch; only those rows reach the driver."""
-    if log.isEnabledFor(logging.INFO):
-        for row in batch.limit(rows).collect():
-            log.info("batch %d: %s", batch_id, row)
+def show_preview(batch: DataFrame, batch_id: int, rows: int = PREVIEW_ROWS) -> None:
+    """Prints the first ``rows`` records of a batch as they came; only those rows reach the driver."""
+    shown = batch.limit(rows).collect()
+    print(f"batch {batch_id}:", *shown, sep="\n  ", file=sys.stderr)
 
 
 def transform_and_save(
@@ -36,7 +33,7 @@ def transform_and_save(
     save: Save,
     checkpoint: str,
     query_name: str | None = None,
-    preview: Callable[[DataFrame, int], None] | None = log_preview,
+    preview: Callable[[DataFrame, int], None] | None = show_preview,
     available_now: bool = False,
     processing_time: str = "3 seconds",
     cache_output: bool = False,
@@ -45,17 +42,18 @@ def transform_and_save(
 
     With ``available_now`` the query consumes what the source holds and stops;
     otherwise it triggers every ``processing_time``.  ``cache_output`` keeps
-    the transformed batch, in memory or on disk, between preview and the
-    writes of ``save``; use it when several of them read the batch.
+    the transformed batch, in memory or on disk, between the writes of
+    ``save``; use it when several of them read the batch. The preview shows the
+    records before ``transform``; None leaves it out.
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        if preview is not None:
+            preview(batch, batch_id)
         out = transform(batch)
         if cache_output:
             out = out.persist()
         try:
-            if preview is not None:
-                preview(out, batch_id)
             save(out, batch_id)
         finally:
             if cache_output:

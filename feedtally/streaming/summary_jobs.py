@@ -31,9 +31,10 @@ from pyspark.sql.streaming import StreamingQuery
 from feedtally.functions.numbers import TOTAL_TYPE
 from feedtally.operators import hourly, records
 from feedtally.operators.merge import apply_deltas
-from feedtally.sources import feeds
+from feedtally.sources import feeds, storage
 from feedtally.sources.summary import MEASURES, empty_summary
-from feedtally.streaming.runner import log_preview, transform_and_save
+from feedtally.sources.summary_table import SummaryTable
+from feedtally.streaming.runner import show_preview, transform_and_save
 
 DELTA_SCHEMA = T.StructType(
     [
@@ -107,12 +108,21 @@ class BatchFolderSink:
     def __init__(self, folder: str, job: str):
         self.folder = folder.rstrip("/")
         self.job = job
+        # The batches that this object wrote, and may remove again.
+        self.written: set[int] = set()
 
     def path(self, batch_id: int) -> str:
         return f"{self.folder}/job={self.job}/batch_id={batch_id}"
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(self.path(batch_id))
+        self.written.add(batch_id)
+
+    def remove_until(self, spark: SparkSession, batch_id: int) -> None:
+        """Removes what this object wrote for batches up to ``batch_id``."""
+        for done in sorted(b for b in self.written if b <= batch_id):
+            storage.remove(spark, self.path(done))
+            self.written.remove(done)
 
 
 def _read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
@@ -145,6 +155,37 @@ def read_delta_summary(
     return apply_deltas(base if base is not None else empty_summary(spark), d)
 
 
+def unfolded_deltas(deltas: DataFrame, folded: DataFrame) -> DataFrame:
+    """The ``deltas`` of batches that the stored summary does not hold yet."""
+    # One row per job.
+    known = deltas.join(F.broadcast(folded), "job", "left")
+    later = known.where(F.col("folded_batch").isNull() | (F.col("batch_id") > F.col("folded_batch")))
+    return later.where(F.col("report_date").isNotNull()).drop("folded_batch")
+
+
+def read_folded_summary(table: SummaryTable, deltas: DataFrame) -> DataFrame:
+    """The summary now: the stored table plus the deltas of later batches. A fold in between changes nothing."""
+    version = table.version()
+    return apply_deltas(table.read(version), unfolded_deltas(deltas, table.folded(version)))
+
+
+def fold_deltas(table: SummaryTable, deltas: DataFrame) -> int:
+    """Adds the ``deltas`` of all later batches to the stored summary; returns its version.
+
+    The new version names the last batch of each job that it holds. So folding
+    again adds nothing, and a batch that is delivered again after its fold
+    is not read a second time. ``deltas`` has ``job``, ``batch_id``,
+    ``report_date`` and measures; a job's batches are complete up to its last one.
+    """
+    last = deltas.groupBy("job").agg(F.max("batch_id").alias("folded_batch"))
+
+    def added(summary: DataFrame, folded: DataFrame) -> tuple[DataFrame, DataFrame]:
+        both = folded.unionByName(last).groupBy("job").agg(F.max("folded_batch").alias("folded_batch"))
+        return apply_deltas(summary, unfolded_deltas(deltas, folded)), both
+
+    return table.change(added)
+
+
 def read_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per job and reason: rejected records over all saved batches."""
     d = read_deltas(spark, folder).where(F.col(records.REASON).isNotNull())
@@ -159,22 +200,36 @@ def start_summary_job(
     checkpoint: str,
     available_now: bool = False,
     tz: str = "UTC",
-    preview=log_preview,
+    preview=show_preview,
+    table: SummaryTable | None = None,
+    fold_every: int = 1000,
 ) -> StreamingQuery:
     """Starts job ``job`` over a feed stream, adding each batch once into ``folder``.
 
     Rejected records go to ``quarantine``. Both outputs are replaced when a
     batch is delivered again, and the batch counts as done only once both are
     written. The parsed batch is kept between the two writes, so each record
-    is parsed once; the preview shows records with their raw values.
+    is parsed once, with the raw values of the rejected records only.
+
+    With a ``table``, the job folds its deltas into it after every
+    ``fold_every`` batches and removes those that it wrote itself. Jobs may
+    share a table. Without one, deltas stay until :func:`fold_deltas`.
     """
     deltas, rejected = BatchFolderSink(folder, job), BatchFolderSink(quarantine, job)
 
+    def parse(batch: DataFrame) -> DataFrame:
+        parsed = PARSERS[job](batch)
+        return parsed.withColumn("msg_value", F.when(F.col(records.REASON).isNotNull(), F.col("msg_value")))
+
     def save(parsed: DataFrame, batch_id: int) -> None:
         rejected(records.keep_rejected(parsed, QUARANTINED), batch_id)
         # One row per hour and reason makes one file; the totals are finished in as many tasks as the shuffle has.
         deltas(batch_delta(parsed, job, tz).repartition(1), batch_id)
+        if table is not None and (batch_id + 1) % fold_every == 0:
+            spark = table.spark
+            fold_deltas(table, read_deltas(spark, folder).where((F.col("job") == job) & (F.col("batch_id") <= batch_id)))
+            deltas.remove_until(spark, batch_id)
 
     return transform_and_save(
-        stream, PARSERS[job], save, checkpoint, preview=preview, available_now=available_now, cache_output=True
+        stream, parse, save, checkpoint, preview=preview, available_now=available_now, cache_output=True
     )

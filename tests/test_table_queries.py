@@ -3,18 +3,15 @@
 from __future__ import annotations
 
 import datetime
-import tempfile
 from decimal import Decimal
 from zoneinfo import ZoneInfo
 
 import brute
-import pytest
 import record_model as model
 from compare import assert_same
 
 from feedtally.plans import summary_queries, table_queries
 from feedtally.sources.feeds import read_table
-from feedtally.sources.summary import publish_summary_version, read_summary, write_summary_version
 
 ZERO = (Decimal(0), 0, 0, 0)
 
@@ -42,26 +39,6 @@ def test_summary_hour_range_rebuild(spark, any_dir):
     assert_same(table_queries.summary_hour_range_rebuild(spark, any_dir).collect(), first)
 
 
-def test_summary_version_publish_and_failed_write(spark, small_dir):
-    folder = tempfile.mkdtemp(prefix="summary-versions-")
-    summary = read_summary(spark, small_dir)
-    write_summary_version(summary, f"{folder}/v1")
-    spark.sql(f"CREATE TABLE summary_under_test USING parquet LOCATION '{folder}/v1'")
-    try:
-        repaired = summary.where("report_date >= '2024-03-01'")
-        write_summary_version(repaired, f"{folder}/v2")
-        publish_summary_version(spark, "summary_under_test", f"{folder}/v2")
-        spark.catalog.refreshTable("summary_under_test")
-        assert spark.table("summary_under_test").count() == repaired.count()
-        # A write into an existing version fails and changes nothing.
-        with pytest.raises(Exception):
-            write_summary_version(summary, f"{folder}/v2")
-        spark.catalog.refreshTable("summary_under_test")
-        assert spark.table("summary_under_test").count() == repaired.count()
-    finally:
-        spark.sql("DROP TABLE summary_under_test")
-
-
 def test_exec_summary_in_zone(spark, small_dir):
     zone = ZoneInfo("America/New_York")
     acc = {}
