@@ -1,8 +1,9 @@
 """Strict JSON reading with Spark's VARIANT type.
 
 Topic values are JSON documents.  ``try_parse_json`` is strict about quotes,
-``NaN``/``Infinity`` literals, leading zeros, unescaped control characters and
-repeated member names, and it keeps decimal numbers exact.  It does ignore
+``NaN``/``Infinity`` literals, leading zeros and unescaped control characters,
+and it keeps decimal numbers of up to 38 digits exact.  Whether it accepts
+repeated member names is a setting; see :func:`accept_repeated_names`.  It does ignore
 text after the first complete value, so :func:`parse_object` parses the text as
 the first element of an array whose second is the text's own hash: anything
 else after the object moves the hash from its place.
@@ -15,7 +16,7 @@ Catalyst repeat the parse.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A JSON object text ends with "}" followed only by JSON whitespace.
@@ -29,6 +30,25 @@ DECIMAL_TEXT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 NON_FINITE_TEXT = r"\A[+-]?(NaN|Infinity)\z"
 
 
+# A number in JSON text, with what comes before it.
+JSON_NUMBER = r"([:,\[][ \t\n\r]*)(-?[0-9][0-9.eE+-]*)(?=[ \t\n\r]*[,\]}])"
+
+
+def accept_repeated_names(df: DataFrame) -> DataFrame:
+    """Lets objects that repeat a member name parse, in the session of ``df``; the last member counts."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
+
+
+def number_text(text: Column, path: str) -> Column:
+    """The number at ``path`` of a JSON text exactly as written, or NULL.
+
+    All numbers are put in quotes first, which keeps their digits. NULL if that
+    damages a string that holds something like a number between commas.
+    """
+    return as_text(member(F.try_parse_json(F.regexp_replace(text, F.lit(JSON_NUMBER), F.lit('$1"$2"'))), path))
+
+
 def parse_object(text: Column) -> Column:
     """VARIANT of ``text`` when it is one strict JSON object, else NULL."""
     mark = F.xxhash64(text)
@@ -76,16 +96,19 @@ def is_number_type(t: Column) -> Column:
     return (t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL")
 
 
-def numeric_text(value: Column, lenient: bool = False) -> Column:
+def numeric_text(value: Column, lenient: bool = False, exact: Column | None = None) -> Column:
     """Decimal text of a numeric member, or NULL when it is not numeric.
 
     Strict: a JSON number, or a string holding a decimal number.  Lenient, for
     producers that fill unknown fields with junk: a JSON null, a boolean or a non-numeric string
     also reads, as ``0``, or ``1`` for ``true``.  ``NaN``/``Infinity`` strings,
-    objects and arrays never read.
+    objects and arrays never read.  ``exact`` is the value's
+    :func:`number_text`, used for numbers that are too long to be parsed exactly.
     """
     t = json_type(value)
     text = as_text(value)
+    if exact is not None:
+        text = F.when(t == "DOUBLE", F.coalesce(exact, text)).otherwise(text)
     strict = F.when(is_number_type(t), text).when(
         (t == "STRING") & text.rlike(DECIMAL_TEXT), text
     )

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.functions.json import as_text, json_type, kind, member, numeric_text, parse_object
+from feedtally.functions.json import accept_repeated_names, as_text, json_type, kind, member, number_text, numeric_text, parse_object
 from feedtally.functions.numbers import times_rate, to_amount, truncate_to_long
 from feedtally.functions.text import POSITIVE_WORDS, contains_any, contains_word
 from feedtally.functions.time import hour_label, in_event_range
@@ -50,7 +50,7 @@ def keep_rejected(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
 
 def _document(df: DataFrame) -> DataFrame:
     """Capture columns plus the parsed envelope ``_doc`` and its ``_payload``."""
-    d = df.select(*BASE, parse_object(F.col("msg_value")).alias("_doc"))
+    d = accept_repeated_names(df).select(*BASE, parse_object(F.col("msg_value")).alias("_doc"))
     return d.select(*BASE, "_doc", member(F.col("_doc"), "$.payload").alias("_payload"))
 
 
@@ -83,8 +83,8 @@ def parse_sales(df: DataFrame, amount_field: str = "ORDER_VALUE", lenient: bool
     d = d.select(
         *BASE, "_doc", "_payload", "_date", "_amount",
         F.when(json_type(F.col("_store")) == "STRING", as_text(F.col("_store"))).alias("store_code"),
-        numeric_text(F.col("_date"), lenient).alias("_date_text"),
-        numeric_text(F.col("_amount"), lenient).alias("_amount_text"),
+        numeric_text(F.col("_date"), lenient, number_text(F.col("msg_value"), "$.payload.SALES_DATE")).alias("_date_text"),
+        numeric_text(F.col("_amount"), lenient, number_text(F.col("msg_value"), f"$.payload.{amount_field}")).alias("_amount_text"),
     )
     d = d.select(
         *BASE, "_doc", "_payload", "_date", "_amount", "store_code", "_date_text", "_amount_text",
@@ -134,9 +134,12 @@ def parse_clicks(df: DataFrame, lenient: bool = False) -> DataFrame:
         member(F.col("_inner"), "$.timestamp").alias("_ts"),
         member(F.col("_inner"), "$.eventCategory").alias("_cat"),
     )
+    written = F.when(kind(F.col("_payload")) == "string", number_text(as_text(F.col("_payload")), "$.timestamp")).otherwise(
+        number_text(F.col("msg_value"), "$.payload.timestamp")
+    )
     d = d.select(
         *BASE, "_doc", "_payload", "_inner", "_ts", "_cat",
-        numeric_text(F.col("_ts")).alias("_ts_text"),
+        numeric_text(F.col("_ts"), exact=written).alias("_ts_text"),
         json_type(F.col("_cat")).alias("_cat_type"),
     )
     category = F.when(F.col("_cat_type") == "STRING", as_text(F.col("_cat")))

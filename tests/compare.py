@@ -1,4 +1,4 @@
-"""Comparing result rows as multisets, with times as epoch ms and decimals as numbers."""
+"""Comparing result rows as multisets, with times as epoch ms and decimals exactly."""
 
 from __future__ import annotations
 
@@ -18,8 +18,10 @@ def _value(v):
         if t.tzinfo is not None:
             t = t.tz_convert("UTC").tz_localize(None)
         return t.value // 10**6
-    if isinstance(v, (decimal.Decimal, float)):
-        return round(float(v), 6)
+    if isinstance(v, decimal.Decimal):
+        return v.normalize()
+    if isinstance(v, float):
+        return round(v, 6)
     if hasattr(v, "item"):
         return v.item()
     return v
