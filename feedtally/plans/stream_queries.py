@@ -14,7 +14,7 @@ from feedtally.operators import records
 from feedtally.sources import feeds
 from feedtally.sources.feeds import read_feed_stream, record_values
 from feedtally.sources.summary import read_summary
-from feedtally.streaming import archive, running, summary_jobs
+from feedtally.streaming import archive, events, running, summary_jobs
 from feedtally.streaming import runner
 from feedtally.streaming.runner import await_all
 from feedtally.streaming.workspace import RunFolder, run_folder
@@ -44,7 +44,7 @@ def malformed_record_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every malformed record that the four summary jobs set aside while they ran, unchanged, with the reason."""
     run = consume_feeds(spark, root, list(feeds.SUMMARY_FEEDS), "malformed_record_quarantine")
     written = summary_jobs.read_quarantine(spark, run.output("quarantine"))
-    return written.drop("job", "batch_id").withColumnRenamed(records.REASON, "reason")
+    return written.drop("job", "batch_id", "msg_key").withColumnRenamed(records.REASON, "reason")
 
 
 def us_sales_summary_job(spark: SparkSession, root: str) -> DataFrame:
@@ -92,6 +92,18 @@ def exec_summary_running_stream(spark: SparkSession, root: str) -> DataFrame:
     return running.read_latest_totals(spark, folder)
 
 
+def typed_event_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid record of the four summary topics as a typed event, read back from the archive by event day."""
+    run = run_folder(spark, "typed_event_archive")
+    await_all([
+        events.start_event_archive(
+            read_feed_stream(spark, root, f), f.job, run.output("events"), run.output("quarantine"), run.checkpoint(f.job), available_now=True
+        )
+        for f in feeds.SUMMARY_FEEDS
+    ])
+    return events.read_event_archive(spark, run.output("events"))
+
+
 def store_feed_text_archive(spark: SparkSession, root: str) -> DataFrame:
     """The store topic archived as text lines, read back."""
     run = run_folder(spark, "store_feed_text_archive")

@@ -50,7 +50,7 @@ DELTA_SCHEMA = T.StructType(
     ]
 )
 
-QUARANTINED = ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "msg_value", records.REASON]
+QUARANTINED = ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "msg_value", records.REASON]
 
 QUARANTINE_SCHEMA = T.StructType(
     [feeds.FEED_SCHEMA[c] for c in QUARANTINED[:-1]]
@@ -222,7 +222,8 @@ def start_summary_job(
         return parsed.withColumn("msg_value", F.when(F.col(records.REASON).isNotNull(), F.col("msg_value")))
 
     def save(parsed: DataFrame, batch_id: int) -> None:
-        rejected(records.keep_rejected(parsed, QUARANTINED), batch_id)
+        # Few records are rejected, and they share as few files as they fill.
+        rejected(records.keep_rejected(parsed, QUARANTINED).hint("rebalance"), batch_id)
         # One row per hour and reason makes one file; the totals are finished in as many tasks as the shuffle has.
         deltas(batch_delta(parsed, job, tz).repartition(1), batch_id)
         if table is not None and (batch_id + 1) % fold_every == 0:
