@@ -20,8 +20,8 @@ LONGEST_WORD = 16
 ENDS = r"\p{P}\p{M}AEIOaeio048АЕИОаеиоاويのはをにがとでアイスルン" + "".join(rf"\x{{{i:X}E00}}-\x{{{i + 1:X}1FF}}" for i in range(3, 13))
 # Where none comes for long, it ends after 64 characters.
 PIECE = rf"[^{ENDS}]{{1,64}}+[{ENDS}]?|[{ENDS}]"
-# The low bits of a packed number, which hold a k-mer's place in the text.
-PLACE_BITS = 24
+# The low bits of a packed number, which hold a k-mer's place in the text; no text has more places.
+PLACE_BITS = 31
 PLACE = (1 << PLACE_BITS) - 1
 
 

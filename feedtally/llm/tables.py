@@ -56,6 +56,24 @@ def numbered(df: DataFrame, group: Sequence[str], row: str, out: str) -> DataFra
     )
 
 
+def followed(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``rows`` with ``next``: the ``order`` columns of the row after it, and for the last row those of the first.
+
+    Rows are dealt to tasks by ranges of ``order``, however its values are
+    spread. Each task orders its own range, and only the first rows of the
+    ranges are put in order together.
+    """
+    at = F.struct(*order)
+    placed = stored(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ordered-rows")
+    ranges = Window.orderBy("_range")
+    heads = placed.groupBy("_range").agg(F.min(at).alias("_head"))
+    after = heads.select("_range", F.coalesce(F.lead("_head").over(ranges), F.first("_head").over(ranges)).alias("_after"))
+    inside = F.lead(at).over(Window.partitionBy("_range").orderBy(*order))
+    # There is one row for each task.
+    found = placed.withColumn("_inside", inside).join(F.broadcast(after), "_range")
+    return found.withColumn("next", F.coalesce("_inside", "_after")).drop("_range", "_inside", "_after")
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches in parts of at most ``most`` bytes of the column ``text``, one row at least.
 
