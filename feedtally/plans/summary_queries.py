@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtally.operators import hourly
+from feedtally.operators.lead_lag import lead_lag
 from feedtally.plans import parsed
 
 
@@ -127,3 +128,8 @@ def exec_summary_without_agents(spark: SparkSession, root: str, threshold: float
 def tweet_author_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per author and UTC day: valid tweets and positive tweets."""
     return hourly.author_daily_activity(parsed.tweets(spark, root))
+
+
+def summary_lead_lag(spark: SparkSession, root: str, max_lag: int = 72) -> DataFrame:
+    """Whether a measure's weekly changes come some hours before another's."""
+    return lead_lag(exec_summary_batch(spark, root), max_lag)
