@@ -107,17 +107,12 @@ def numeric_text(value: Column, lenient: bool = False, exact: Column | None = No
     """
     t = json_type(value)
     text = as_text(value)
-    if exact is not None:
-        text = F.when(t == "DOUBLE", F.coalesce(exact, text)).otherwise(text)
-    strict = F.when(is_number_type(t), text).when(
-        (t == "STRING") & text.rlike(DECIMAL_TEXT), text
-    )
+    number = F.when(t == "DOUBLE", text if exact is None else F.coalesce(exact, text)).when(is_number_type(t), text)
+    strict = number.when((t == "STRING") & text.rlike(DECIMAL_TEXT), text)
     if not lenient:
         return strict
     return (
-        F.when(is_number_type(t), text)
-        .when((t == "STRING") & text.rlike(DECIMAL_TEXT), text)
-        .when((t == "STRING") & ~text.rlike(NON_FINITE_TEXT), F.lit("0"))
+        strict.when((t == "STRING") & ~text.rlike(NON_FINITE_TEXT), F.lit("0"))
         .when(t == "VOID", F.lit("0"))
         .when(t == "BOOLEAN", F.when(text == "true", F.lit("1")).otherwise(F.lit("0")))
     )
