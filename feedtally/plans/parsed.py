@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedtally.operators import records
 from feedtally.sources import feeds
@@ -33,3 +36,16 @@ def all_parsed(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         feeds.WEB_CLICKS.job: clicks(spark, root),
         feeds.TWEETS.job: tweets(spark, root),
     }
+
+
+def arrived_before(spark: SparkSession, root: str, end: datetime) -> dict[str, DataFrame]:
+    """The four summary feeds as they stood at ``end``, parsed, by job name."""
+    def read(feed: feeds.Feed) -> DataFrame:
+        return read_feed(spark, root, feed).where(F.col("kafka_ts") < F.lit(end))
+
+    return {
+        feeds.US_SALES.job: records.parse_us_sales(read(feeds.US_SALES)),
+        feeds.EU_SALES.job: records.parse_eu_sales(read(feeds.EU_SALES)),
+        feeds.WEB_CLICKS.job: records.parse_clicks(read(feeds.WEB_CLICKS)),
+        feeds.TWEETS.job: records.parse_tweets(read(feeds.TWEETS)),
+    }

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtally.operators import hourly
+from feedtally.operators.forecast import week_forecast
 from feedtally.operators.lead_lag import lead_lag
 from feedtally.plans import parsed
 
@@ -133,3 +136,11 @@ def tweet_author_activity(spark: SparkSession, root: str) -> DataFrame:
 def summary_lead_lag(spark: SparkSession, root: str, max_lag: int = 72) -> DataFrame:
     """Whether a measure's weekly changes come some hours before another's."""
     return lead_lag(exec_summary_batch(spark, root), max_lag)
+
+
+def summary_week_forecast(spark: SparkSession, root: str, start: str = "2024-04-24 00:00:00") -> DataFrame:
+    """The summary's measures expected for the 168 hours from ``start`` (UTC) on, from what had arrived by then."""
+    at = datetime.fromisoformat(start).replace(tzinfo=timezone.utc)
+    p = parsed.arrived_before(spark, root, at)
+    history = hourly.exec_summary(p["us_sales"], p["eu_sales"], p["web_clicks"], p["tweets"])
+    return week_forecast(history, int(at.timestamp()) * 1000)
