@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtally.operators import records
+from feedtally.plans import parsed
 from feedtally.sources import feeds
 from feedtally.sources.feeds import read_feed_stream, record_values
 from feedtally.sources.summary import read_summary
-from feedtally.streaming import archive, events, running, summary_jobs
+from feedtally.sources.summary_table import SummaryTable
+from feedtally.streaming import archive, events, review, running, summary_jobs
 from feedtally.streaming import runner
+from feedtally.streaming.daily_archive import DailyArchive
 from feedtally.streaming.runner import await_all
 from feedtally.streaming.workspace import RunFolder, run_folder
 
@@ -47,6 +50,18 @@ def malformed_record_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return written.drop("job", "batch_id", "msg_key").withColumnRenamed(records.REASON, "reason")
 
 
+def malformed_record_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """The stored summary with what the malformed records hold whose member names are only in another letter case."""
+    run = run_folder(spark, "malformed_record_recovery")
+    for job, feed in parsed.all_parsed(spark, root).items():
+        rejected = records.keep_rejected(feed, summary_jobs.QUARANTINED)
+        summary_jobs.BatchFolderSink(run.output("quarantine"), job)(rejected.hint("rebalance"), 0)
+    table = SummaryTable(spark, run.output("summary"))
+    table.replace(lambda _: read_summary(spark, root))
+    review.recover_rejected(table, summary_jobs.read_quarantine(spark, run.output("quarantine")))
+    return table.read()
+
+
 def us_sales_summary_job(spark: SparkSession, root: str) -> DataFrame:
     """The summary after the US sales job has consumed its whole topic."""
     return run_summary_jobs(spark, root, [feeds.US_SALES], "us_sales_summary_job")
@@ -104,6 +119,28 @@ def typed_event_archive(spark: SparkSession, root: str) -> DataFrame:
     return events.read_event_archive(spark, run.output("events"))
 
 
+def archive_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Records and files per arrival day of the store archive, once the small files of its batches are merged."""
+    run = run_folder(spark, "archive_compaction")
+    kept = DailyArchive(spark, run.output("archive"))
+    stream = read_feed_stream(spark, root, feeds.STORES, max_files_per_trigger=1)
+    await_all([kept.start(stream, run.checkpoint("archive"), available_now=True)])
+    kept.compact()
+    kept.remove_replaced()
+    return kept.days()
+
+
+def personal_record_erasure(spark: SparkSession, root: str) -> DataFrame:
+    """The archive of clicks and tweets without the records of people who asked for their deletion."""
+    run = run_folder(spark, "personal_record_erasure")
+    kept = DailyArchive(spark, run.output("archive"))
+    stream = read_feed_stream(spark, root, feeds.WEB_CLICKS).unionByName(read_feed_stream(spark, root, feeds.TWEETS))
+    await_all([kept.start(stream, run.checkpoint("archive"), available_now=True)])
+    kept.erase_deleted_people()
+    kept.remove_replaced()
+    return kept.read()
+
+
 def store_feed_text_archive(spark: SparkSession, root: str) -> DataFrame:
     """The store topic archived as text lines, read back."""
     run = run_folder(spark, "store_feed_text_archive")

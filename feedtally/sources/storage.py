@@ -24,6 +24,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return _file_system(spark, path).getFileStatus(_path(spark, path)).isFile()
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in ``folder``."""
+    return _file_system(spark, folder).getContentSummary(_path(spark, folder)).getLength()
+
+
 def is_written(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into ``folder`` was completed."""
     return _file_system(spark, folder).exists(_path(spark, f"{folder}/_SUCCESS"))

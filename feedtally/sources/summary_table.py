@@ -1,15 +1,12 @@
 """The stored summary as a table that changes as a whole, or not at all.
 
-Every change writes a complete new version beside the others, under a name that
-readers ignore, and then gives it the next version number by one rename. A
-version holds the summary and, for each job, the last batch whose delta is
-already part of it; so both change in the same step, and no reader or restart
-can see one without the other.
+A version holds the summary and, for each job, the last batch whose delta is
+already part of it, and how far its rejected records were reviewed; so all
+of them change in the same step, and no reader or restart can see one without the others.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +14,14 @@ from pyspark.sql import types as T
 
 from feedtally.sources import storage
 from feedtally.sources.summary import SUMMARY_SCHEMA, conform, empty_summary
+from feedtally.sources.versions import Versions
 
 FOLDED_SCHEMA = T.StructType([T.StructField("job", T.StringType()), T.StructField("folded_batch", T.LongType())])
 
-VERSION = "version="
+# The last batch of each job whose rejected records were reviewed, and the folder of those that stayed rejected.
+REVIEWED_SCHEMA = T.StructType(
+    [T.StructField("job", T.StringType()), T.StructField("reviewed_batch", T.LongType()), T.StructField("rest", T.StringType())]
+)
 
 
 class SummaryTable:
@@ -28,32 +29,37 @@ class SummaryTable:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.versions = Versions(spark, folder)
+        self.folder = self.versions.folder
 
     def version(self) -> int:
         """The number of the current version; 0 before the first."""
-        found = [int(n.removeprefix(VERSION)) for n in storage.names(self.spark, self.folder) if n.startswith(VERSION)]
-        return max(found, default=0)
+        return self.versions.current()
 
-    def _part(self, version: int, name: str) -> str:
-        return f"{self.folder}/{VERSION}{version}/{name}"
+    def _part(self, version: int | None, name: str, schema: T.StructType) -> DataFrame:
+        version = self.version() if version is None else version
+        path = self.versions.part(version, name)
+        if not version or not storage.is_written(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The summary, as of ``version`` (default: now). Later changes don't alter what this returns."""
         version = self.version() if version is None else version
         if not version:
             return empty_summary(self.spark)
-        return self.spark.read.schema(SUMMARY_SCHEMA).parquet(self._part(version, "summary"))
+        return self.spark.read.schema(SUMMARY_SCHEMA).parquet(self.versions.part(version, "summary"))
 
     def folded(self, version: int | None = None) -> DataFrame:
         """The last batch of each ``job`` that the summary holds, as ``folded_batch``; jobs without one are absent."""
-        version = self.version() if version is None else version
-        if not version:
-            return self.spark.createDataFrame([], FOLDED_SCHEMA)
-        return self.spark.read.schema(FOLDED_SCHEMA).parquet(self._part(version, "folded"))
+        return self._part(version, "folded", FOLDED_SCHEMA)
 
-    def change(self, make: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]) -> int:
-        """Publishes what ``make`` returns for the current summary and folded batches; returns the new version.
+    def reviewed(self, version: int | None = None) -> DataFrame:
+        """How far each job's rejected records were reviewed; jobs without a review are absent."""
+        return self._part(version, "reviewed", REVIEWED_SCHEMA)
+
+    def change_all(self, make: Callable[[DataFrame, DataFrame, DataFrame], tuple[DataFrame, DataFrame, DataFrame]]) -> int:
+        """Publishes what ``make`` returns for the current summary, folded and reviewed batches; returns the new version.
 
         If someone else publishes in the meantime, ``make`` is applied anew to
         what they left, so no change is lost. If anything fails, the table
@@ -61,13 +67,19 @@ class SummaryTable:
         """
         while True:
             version = self.version()
-            summary, folded = make(self.read(version), self.folded(version))
-            draft = f"{self.folder}/_draft-{uuid.uuid4().hex}"
-            conform(summary).repartition(1).write.parquet(f"{draft}/summary")
-            folded.repartition(1).write.parquet(f"{draft}/folded")
-            if storage.move_to_new(self.spark, draft, f"{self.folder}/{VERSION}{version + 1}"):
+            summary, folded, reviewed = make(self.read(version), self.folded(version), self.reviewed(version))
+
+            def write(draft: str) -> None:
+                conform(summary).repartition(1).write.parquet(f"{draft}/summary")
+                folded.repartition(1).write.parquet(f"{draft}/folded")
+                reviewed.repartition(1).write.parquet(f"{draft}/reviewed")
+
+            if self.versions.publish(version, write):
                 return version + 1
-            storage.remove(self.spark, draft)
+
+    def change(self, make: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]) -> int:
+        """Publishes what ``make`` returns for the current summary and folded batches, as :meth:`change_all` does."""
+        return self.change_all(lambda summary, folded, reviewed: (*make(summary, folded), reviewed))
 
     def replace(self, make: Callable[[DataFrame], DataFrame]) -> int:
         """Publishes what ``make`` returns for the current summary; the folded batches stay."""
