@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 from feedtally.llm import repeats
 
@@ -57,6 +58,25 @@ def test_names_shared_by_many_stretches_are_dealt_over_several_groups(spark, mon
     check(spark, [line(rng.randint(0, 40)) + passage + line(rng.randint(0, 40)) for _ in range(40)], 400)
 
 
+def test_long_texts_are_read_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "REACH", 700)
+    rng = random.Random(7)
+    line = lambda n: "".join(rng.choice("abcd ") for _ in range(n))
+    passage = line(1500)
+    check(spark, [line(n) + passage + line(900) for n in (0, 350, 1100)] + [line(650) + passage[:420], "ab" * 1200, line(1099)], 400)
+
+
+def test_texts_read_together_need_little_memory():
+    data = random.Random(8).randbytes(repeats.REACH + repeats.LENGTH - 1)
+    repeats.powers.cache_clear()
+    tracemalloc.start()
+    try:
+        repeats.stretches([data], repeats.LENGTH, repeats.GRAM)
+        assert tracemalloc.get_traced_memory()[1] < 64 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeats.without_repeats(docs).collect() == []
