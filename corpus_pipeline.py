@@ -40,8 +40,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cuts strings of 400 bytes that occur elsewhere out of the texts, but for characters that they hold a part of."""
-    found = repeats.without_repeats(renamed(docs), "doc_doc_id", "doc_text", characters=True)
+    """Cuts 50 words or 400 bytes in a row that occur elsewhere out of the texts, but for characters that they hold a part of."""
+    found = repeats.without_repeats(renamed(docs), "doc_doc_id", "doc_text", characters=True, words=50)
     cut = F.size("removed") > 0
     found = found.withColumn("doc_text", F.when(cut, F.col("kept").cast("string")).otherwise(F.col("doc_text")))
     return restored(found.withColumn("doc_n_chars", F.length("doc_text").cast("long")), docs)

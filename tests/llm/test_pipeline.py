@@ -60,7 +60,11 @@ def test_repeated_passages(spark):
     assert found.schema == docs.schema
     found = {r["doc_id"]: r for r in found.collect()}
     assert len(found) == len(texts)
-    for i, (_, spans) in enumerate(brute(texts, 400)):
+    # Each word takes 8 bytes at least, with the white space behind it, so that 50 words are as long as 400 bytes.
+    wide = [WORD.sub(lambda w: w[0] + "\0" * (7 - len(w[0].encode())), t or "") for t in texts]
+    for i, (_, filled) in enumerate(brute(wide, 394)):
+        letters = lambda end: end - wide[i].encode()[:end].count(0)
+        spans = [(letters(a), letters(b)) for a, b in filled]
         left, at = [], 0
         for char in texts[i] or "":
             end = at + len(char.encode())
@@ -72,6 +76,21 @@ def test_repeated_passages(spark):
         assert tuple(found[i])[5:] == rows[i][5:]
 
 
+def test_passages_of_fifty_words(spark):
+    rng = random.Random(9)
+    line = lambda n, size=5: " ".join("".join(rng.choice("abcdefgh") for _ in range(size)) for _ in range(n))
+    fifty, fewer, long_words = line(50), line(45), line(20, 24)
+    assert len(fifty) < 400 < len(long_words)
+    parts = [(line(30), passage, line(20)) for passage in (fifty, fewer, long_words) for _ in range(3)]
+    docs, _ = frame(spark, [" ".join(p) for p in parts] + [fifty, "x\n" + fifty])
+    found = {r["doc_id"]: r["text"] for r in stages.cut_repeated_passages(spark, docs, "").collect()}
+    for i, (before, passage, after) in enumerate(parts):
+        assert (passage in found[i]) == (passage == fewer)
+        assert found[i].startswith(before[:-6]) and found[i].endswith(after[6:])
+        assert passage == fewer or len(found[i]) <= len(before + after) + 2
+    assert (found[9], found[10].strip()) == ("", "x")
+
+
 def test_source_mix(spark, tmp_path):
     rng = random.Random(4)
     texts = [" ".join("w" for _ in range(rng.randint(1, 50))) for _ in range(600)] + [None, " "]
