@@ -18,7 +18,7 @@ from feedtally.functions.time import utc_wall_clock
 from feedtally.operators.records import keep_rejected, keep_valid
 from feedtally.sources.feeds import FEED_SCHEMA
 from feedtally.streaming.runner import show_preview, transform_and_save
-from feedtally.streaming.summary_jobs import PARSERS, QUARANTINED, BatchFolderSink
+from feedtally.streaming.summary_jobs import PARSERS, QUARANTINED, BatchFolderSink, to_keep
 
 # What events of some kinds have and others lack.
 DETAILS = {
@@ -31,10 +31,14 @@ EVENT_SCHEMA = T.StructType(
 )
 
 
+# What all parsed feeds have of an event.
+COMMON = ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "event_ms"]
+
+
 def typed_events(parsed: DataFrame) -> DataFrame:
     """The valid records of a parsed feed as events; details that their kind lacks are NULL."""
     own = [c for c in DETAILS if c in parsed.columns]
-    valid = keep_valid(parsed, ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "event_ms", *own])
+    valid = keep_valid(parsed, [*COMMON, *own])
     lacking = {name: F.lit(None).cast(kind) for name, kind in DETAILS.items() if name not in own}
     event_date = F.to_date(utc_wall_clock(F.col("event_ms")))
     return valid.withColumns({"event_date": event_date, **lacking}).select(*EVENT_SCHEMA.names)
@@ -47,10 +51,14 @@ def start_event_archive(
 
     Any number of jobs may write to one archive at once. Before they are
     written, events are brought together by day, in files of even size: busy
-    days are cut up and quiet ones share a task.
+    days are cut up and quiet ones share a task. The parsed batch is kept between
+    the two writes, with the raw values of the rejected records only.
     """
     rejected = BatchFolderSink(quarantine, job)
 
+    def parse(batch: DataFrame) -> DataFrame:
+        return to_keep(PARSERS[job](batch), [*COMMON, *DETAILS])
+
     def save(parsed: DataFrame, batch_id: int) -> None:
         rejected(keep_rejected(parsed, QUARANTINED).hint("rebalance"), batch_id)
         events = typed_events(parsed).hint("rebalance", "event_date").withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -59,7 +67,7 @@ def start_event_archive(
             .partitionBy("event_date", "batch_id").parquet(f"{folder.rstrip('/')}/job={job}")
         )
 
-    return transform_and_save(stream, PARSERS[job], save, checkpoint, preview=preview, available_now=available_now, cache_output=True)
+    return transform_and_save(stream, parse, save, checkpoint, preview=preview, available_now=available_now, cache_output=True)
 
 
 def read_event_archive(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ in the same way, so a bad record neither stops a job nor is lost.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,6 +65,17 @@ PARSERS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+def to_keep(parsed: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """What the writes of a parsed batch read: ``cols``, as far as it has them, and what the quarantine takes.
+
+    Quarantined columns that are not in ``cols`` are NULL for valid records, so
+    a batch that is kept between its writes doesn't hold every raw value.
+    """
+    rejected = F.col(records.REASON).isNotNull()
+    rest = [F.when(rejected, F.col(c)).alias(c) for c in QUARANTINED if c not in (*cols, records.REASON)]
+    return parsed.select(*[c for c in cols if c in parsed.columns], *rest, records.REASON)
+
+
 def contribution(job: str, category: str = hourly.LANDING_CATEGORY) -> tuple[Column, dict[str, Column]]:
     """Which valid records of a job's parsed feed count, and what each adds to which measure."""
     if job in (feeds.US_SALES.job, feeds.EU_SALES.job):
