exec_summary_refresh: keep only what the totals and the quarantine read

Symptom: Each summary job keeps its parsed batch between two writes, and both scan it. It held tweet texts, positions, keys, store codes and amounts of all valid records, which neither write reads.
Evidence: Over 0.11 GB of feeds the kept batches came to 194 MB, read twice. Each feed was already scanned and parsed only once, apart from the preview.
Fix: Keep the event time and what counts of each record, and the other columns of rejected records only.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1215 -> 1123 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 2.73 GB, longest task 49 -> 43 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6168 -> 5039 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 29.71 -> 16.10 GB, longest task 97 -> 80 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1220 -> 1009 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 2.69 GB, longest task 51 -> 38 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -65,6 +65,10 @@ PARSERS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+# What :func:`contribution` and the hourly totals read of parsed records.
+CONTRIBUTING = ["event_ms", "amount_usd", "category", "is_positive"]
+
+
 def to_keep(parsed: DataFrame, cols: Sequence[str]) -> DataFrame:
     """What the writes of a parsed batch read: ``cols``, as far as it has them, and what the quarantine takes.
 
@@ -220,7 +224,7 @@ def start_summary_job(
     Rejected records go to ``quarantine``. Both outputs are replaced when a
     batch is delivered again, and the batch counts as done only once both are
     written. The parsed batch is kept between the two writes, so each record
-    is parsed once, with the raw values of the rejected records only.
+    is parsed once: what counts of the valid records, and the rejected ones as they came.
 
     With a ``table``, the job folds its deltas into it after every
     ``fold_every`` batches and removes those that it wrote itself. Jobs may
@@ -229,8 +233,7 @@ def start_summary_job(
     deltas, rejected = BatchFolderSink(folder, job), BatchFolderSink(quarantine, job)
 
     def parse(batch: DataFrame) -> DataFrame:
-        parsed = PARSERS[job](batch)
-        return parsed.withColumn("msg_value", F.when(F.col(records.REASON).isNotNull(), F.col("msg_value")))
+        return to_keep(PARSERS[job](batch), CONTRIBUTING)
 
     def save(parsed: DataFrame, batch_id: int) -> None:
         # Few records are rejected, and they share as few files as they fill.

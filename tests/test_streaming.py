@@ -145,6 +145,34 @@ def test_good_records_after_bad_ones_count_and_batches_delivered_twice_count_onc
         assert all(r.reject_reason for r in bad)
 
 
+def test_valid_records_are_kept_without_what_no_write_reads(spark, tmp_path, monkeypatch):
+    from feedtally.sources.feeds import FEED_SCHEMA, read_feed_stream
+    from feedtally.streaming import summary_jobs
+    from feedtally.streaming.runner import await_all
+
+    # Made-up tweets: without a key, repeated, without text, one deliberately corrupted, and one without a value.
+    good, empty = '{"payload":"1709251200000 so cool"}', '{"payload":"1709251200000"}'
+    rows = [(0, None, good), (1, "a", good), (1, "a", good), (2, "", empty), (3, "b", '{"payload":'), (4, None, None), (4, None, None)]
+    topic = {"topic": feeds.TWEETS.topic, "kafka_partition": 0}
+    frame = spark.createDataFrame([{**topic, "kafka_offset": o, "msg_key": k, "msg_value": v} for o, k, v in rows], FEED_SCHEMA)
+    frame.coalesce(1).write.parquet(f"{tmp_path}/{feeds.TWEETS.table}.parquet")
+    kept, batch_delta = [], summary_jobs.batch_delta
+
+    def seen(parsed, *args):
+        kept.extend(r.asDict() for r in parsed.collect())
+        return batch_delta(parsed, *args)
+
+    monkeypatch.setattr(summary_jobs, "batch_delta", seen)
+    stream = read_feed_stream(spark, str(tmp_path), feeds.TWEETS)
+    folder, quarantine = f"{tmp_path}/deltas", f"{tmp_path}/quarantine"
+    await_all([summary_jobs.start_summary_job(stream, feeds.TWEETS.job, folder, quarantine, f"{tmp_path}/checkpoint", available_now=True)])
+    valid = [r for r in kept if r["reject_reason"] is None]
+    assert [{k for k, v in r.items() if v is not None} for r in valid] == [{"event_ms", "is_positive"}] * 4
+    assert_same(summary_jobs.read_delta_summary(spark, folder).collect(), [("2024-03-01 00:00:00", Decimal(0), 0, 4, 3)])
+    bad = summary_jobs.read_quarantine(spark, quarantine)
+    assert_same(bad.select("topic", "kafka_offset", "msg_key", "msg_value").collect(), [(feeds.TWEETS.topic, *r) for r in rows[4:]])
+
+
 def _ms(t):
     import datetime
 
