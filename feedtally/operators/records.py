parquet_delta_summary_sink: decode the text in a click's payload once

Symptom: Nearly all CPU time of the summary jobs goes into parsing, and clicks take the largest share of it.
Evidence: A click's payload is a text that holds another document. The plan decoded that text five times: to test its end, to hash it twice, to parse it, and to read long numbers.
Fix: Decode it in a projection of its own, which all later steps read. This holds for every query that parses clicks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1304 -> 1097 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 2.73 GB, longest task 49 -> 40 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6060 -> 4980 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 29.11 -> 16.01 GB, longest task 93 -> 78 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1308 -> 1111 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 2.67 GB, longest task 48 -> 46 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -128,13 +128,15 @@ def parse_clicks(df: DataFrame, lenient: bool = False) -> DataFrame:
     JSON null reads as the text ``null``).
     """
     d = _document(df)
-    d = d.select(*BASE, "_doc", "_payload", parse_object(as_text(F.col("_payload"))).alias("_inner"))
+    # Parsing reads the text several times, so it is decoded in a projection of its own.
+    d = d.select(*BASE, "_doc", "_payload", as_text(F.col("_payload")).alias("_text"))
+    d = d.select(*BASE, "_doc", "_payload", "_text", parse_object(F.col("_text")).alias("_inner"))
     d = d.select(
-        *BASE, "_doc", "_payload", "_inner",
+        *BASE, "_doc", "_payload", "_text", "_inner",
         member(F.col("_inner"), "$.timestamp").alias("_ts"),
         member(F.col("_inner"), "$.eventCategory").alias("_cat"),
     )
-    written = F.when(kind(F.col("_payload")) == "string", number_text(as_text(F.col("_payload")), "$.timestamp")).otherwise(
+    written = F.when(kind(F.col("_payload")) == "string", number_text(F.col("_text"), "$.timestamp")).otherwise(
         number_text(F.col("msg_value"), "$.payload.timestamp")
     )
     d = d.select(

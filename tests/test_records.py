@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import re
 from decimal import Decimal
 
 import pytest
@@ -174,6 +175,20 @@ def test_click_edge_cases(spark, lenient):
     assert_same(got, expected)
 
 
+def test_texts_in_click_payloads_are_decoded_once(spark, small_dir):
+    plan = records.parse_clicks(read_feed(spark, small_dir, feeds.WEB_CLICKS))._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"variant_get\(_payload#\d+, \$, StringType", plan)) == 1
+    # Made-up clicks: repeated, and payloads that are null, empty, blank or more than one object.
+    good = CLICK_VALUES[0]
+    values = [good, good, '{"payload":null}', '{"payload":""}', '{"payload":" "}', '{"payload":"{}{}"}', '{"payload":{}}', "{}", "", None]
+    parsed = records.parse_clicks(_frame(spark, feeds.WEB_CLICKS.topic, values)).orderBy("kafka_offset").collect()
+    assert [r.msg_value for r in parsed] == values
+    assert [r.reject_reason for r in parsed] == [
+        None, None, "payload_not_string_or_object", "bad_inner_json", "bad_inner_json", "bad_inner_json",
+        "missing_timestamp", "no_payload", "not_json_object", "null_value",
+    ]
+
+
 def test_tweet_edge_cases(spark):
     parsed = records.parse_tweets(_frame(spark, feeds.TWEETS.topic, TWEET_VALUES))
     got = records.keep_valid(parsed, ["kafka_offset", "event_ms", "text", "is_positive"]).collect()
